@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 # The six ASCII whitespace characters, as a Java regular-expression class.
 ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +36,7 @@ def space_tokens(line: Column | str) -> Column:
     trimmed = F.rtrim(line)  # rtrim removes U+0020 only
     return (
         F.when(line == "", F.array(F.lit("")))
-        .when(trimmed == "", _EMPTY_STRINGS)
+        .when(trimmed == "", _no_strings())
         .otherwise(F.split(trimmed, " ", -1))
     )
 
@@ -44,7 +47,7 @@ def whitespace_tokens(line: Column | str) -> Column:
     stripped = F.regexp_replace(line, ASCII_WHITESPACE + "+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY_STRINGS)
+        .when(stripped == "", _no_strings())
         .otherwise(F.split(stripped, ASCII_WHITESPACE + "+", -1))
     )
 
@@ -58,7 +61,7 @@ def split_text_lines(text: Column | str) -> Column:
     """
     text = _col(text)
     body = F.regexp_replace(text, "(\\r\\n|\\r|\\n)\\z", "")
-    return F.when(text == "", _EMPTY_STRINGS).otherwise(
+    return F.when(text == "", _no_strings()).otherwise(
         F.split(body, "\\r\\n|\\r|\\n", -1)
     )
 

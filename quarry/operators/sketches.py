@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import reliable_checkpoint
+from quarry.session import reliable_checkpoint, ship_package
 
 
 def approx_distinct(df: DataFrame, col: str, group: Sequence[str] = (), rsd: float = 0.01, name: str = "approx") -> DataFrame:
@@ -67,6 +67,7 @@ def heavy_hitters(items: DataFrame, col: str, k: int) -> tuple[DataFrame, DataFr
     counters; the per-task summaries (k rows each) are summed per item and
     reduced once more with the (k+1)-th largest merged count.
     """
+    ship_package(items.sparkSession)
     summaries = reliable_checkpoint(
         items.select(F.col(col).alias("item")).mapInPandas(_summarise(k), "item string, c long, n long")
     )
