@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only.
@@ -26,7 +28,10 @@ def fields_without_trailing_empties(line: Column, sep: str) -> Column:
     none.
     """
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(line, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -47,3 +52,15 @@ def parse_int64(field: Column) -> Column:
 def parse_decimal(field: Column) -> Column:
     """``field`` as DOUBLE when written as a plain or exponent decimal, else null."""
     return F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
+
+
+def evaluate_once(df: DataFrame, keep: Sequence[str], expr: Column, name: str) -> DataFrame:
+    """``keep`` columns plus ``expr`` as ``name``, computed once per row.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions into them, so a filter on values derived from a parsed line
+    would parse the line again for every reference. A generator is not
+    crossed that way: routing the value through ``inline`` of a one-element
+    array computes it exactly once and later filters read the result.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import java_hash_bucket
-from quarry.functions.parse import fields_without_trailing_empties, parse_decimal, parse_int32
+from quarry.functions.parse import evaluate_once, fields_without_trailing_empties, parse_decimal, parse_int32
 from quarry.functions.text import space_tokens
 from quarry.operators.ranking import global_position, rank_within_groups, top_n_per_group
 
@@ -27,8 +27,8 @@ def parse_order_lines(log: DataFrame, line_col: str = "line", keep: Sequence[str
     """Every line with ``order_id``, ``goods_id``, ``price``, the raw ``line`` and
     ``reason`` (null when valid): ``too_few_fields`` or ``bad_price``."""
     f = F.col("_f")
-    parsed = log.select(*keep, F.col(line_col).alias("line"),
-                        fields_without_trailing_empties(F.col(line_col), " ").alias("_f"))
+    parsed = evaluate_once(log.withColumn("line", F.col(line_col)), [*keep, "line"],
+                           fields_without_trailing_empties(F.col(line_col), " "), "_f")
     price = parse_decimal(F.get(f, 2))
     reason = F.when(F.size(f) < 3, F.lit("too_few_fields")).when(price.isNull(), F.lit("bad_price"))
     return parsed.select(
@@ -81,7 +81,8 @@ def order_lines_sorted(lines: DataFrame, tiebreak: Sequence[str] = INPUT_ORDER)
 def parse_pairs(pair_lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("log_file",)) -> DataFrame:
     """``word``, ``num`` and ``reason`` (null when valid) for each ``word number`` line."""
     f = F.col("_f")
-    parsed = pair_lines.select(*keep, F.col(line_col).alias("line"), space_tokens(F.col(line_col)).alias("_f"))
+    parsed = evaluate_once(pair_lines.withColumn("line", F.col(line_col)), [*keep, "line"],
+                           space_tokens(F.col(line_col)), "_f")
     num = parse_int32(F.get(f, 1))
     reason = F.when(F.size(f) < 2, F.lit("too_few_fields")).when(num.isNull(), F.lit("bad_number"))
     return parsed.select(*keep, "line", F.get(f, 0).alias("word"), num.alias("num"), reason.alias("reason"))

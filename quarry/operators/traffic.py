@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.parse import fields_without_trailing_empties, parse_int32, parse_int64
+from quarry.functions.parse import evaluate_once, fields_without_trailing_empties, parse_int32, parse_int64
 from quarry.operators.ranking import global_position, top_n
 
 COUNTERS = ["up_packets", "down_packets", "up_bytes", "down_bytes"]
@@ -33,7 +33,7 @@ def parse_flow_lines(log: DataFrame, line_col: str = "line", keep: Sequence[str]
     32-bit integer.
     """
     fields = fields_without_trailing_empties(F.col(line_col), "\t")
-    parsed = log.select(*keep, fields.alias("_f"))
+    parsed = evaluate_once(log, keep, fields, "_f")
     f = F.col("_f")
     counters = {name: parse_int32(F.get(f, 6 + i)) for i, name in enumerate(COUNTERS)}
     bad_counter = None
@@ -69,7 +69,7 @@ def phone_counters(log: DataFrame, line_col: str = "line") -> DataFrame:
     fields = fields_without_trailing_empties(F.col(line_col), "\t")
     f = F.col("_f")
     counters = [parse_int32(F.get(f, 6 + i)).alias(name) for i, name in enumerate(COUNTERS)]
-    parsed = log.select(fields.alias("_f")).where(F.size(f) >= MIN_FIELDS).select(
+    parsed = evaluate_once(log, [], fields, "_f").where(F.size(f) >= MIN_FIELDS).select(
         F.get(f, 1).alias("phone"), *counters
     )
     ok = None
