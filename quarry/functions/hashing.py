@@ -25,19 +25,14 @@ def utf16_length(s: Column | str) -> Column:
 def java_string_hash(s: Column | str) -> Column:
     """Java's ``String.hashCode`` as an unsigned 32-bit value in a BIGINT.
 
-    h = sum(c_i * 31^(n-1-i)) over the UTF-16 code units c_i, modulo 2^32.
-    The fold runs over four-hex-digit slices of the UTF-16BE encoding and keeps
-    the accumulator below 2^32, so it never overflows under ANSI mode.
+    h = sum(c_i * 31^(n-1-i)) over the UTF-16 code units c_i, modulo 2^32. The
+    JDK computes it: ``reflect`` calls the static ``java.util.Objects.hashCode``
+    on the string inside the executor JVM, which is exact for every string
+    (characters above U+FFFF count as two units) and far cheaper than folding
+    over the units with a higher-order function.
     """
-    hx = F.hex(F.encode(_col(s), "UTF-16BE"))
-    units = (F.length(hx) / 4).cast("int")
-
-    def step(acc: Column, i: Column) -> Column:
-        unit = F.conv(F.substring(hx, i * 4 + 1, 4), 16, 10).cast("bigint")
-        return F.pmod(acc * 31 + unit, F.lit(_TWO_POW_32))
-
-    folded = F.aggregate(F.sequence(F.lit(0), units - 1), F.lit(0).cast("bigint"), step)
-    return F.when(units == 0, F.lit(0).cast("bigint")).otherwise(folded)
+    signed = F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), _col(s)).cast("bigint")
+    return F.pmod(signed, F.lit(_TWO_POW_32))
 
 
 def java_hash_bucket(s: Column | str, buckets: int) -> Column:

@@ -60,10 +60,10 @@ def split_text_lines(text: Column | str) -> Column:
     ``explode`` turns into no rows).
     """
     text = _col(text)
-    body = F.regexp_replace(text, "(\\r\\n|\\r|\\n)\\z", "")
-    return F.when(text == "", _no_strings()).otherwise(
-        F.split(body, "\\r\\n|\\r|\\n", -1)
-    )
+    parts = F.split(text, "\\r\\n|\\r|\\n", -1)
+    last_is_empty = F.element_at(parts, -1) == ""
+    lines = F.when(last_is_empty, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return F.when(text == "", _no_strings()).otherwise(lines)
 
 
 def base_name(path: Column | str) -> Column:
