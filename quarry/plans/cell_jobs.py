@@ -153,7 +153,8 @@ def _create_declared(tables: CellTables, declared: dict[str, dict[str, int]]) ->
 
 
 def _load(tables: CellTables, cells: DataFrame, table_name: str) -> None:
-    tables.write_cells(table_name, cells.where(F.col("table_name") == table_name))
+    """Load a table's stored cells; cells of undeclared families are left out."""
+    tables.write_cells(table_name, cells.where(F.col("table_name") == table_name), undeclared="skip")
 
 
 def table_lifecycle(spark: SparkSession, data_dir: str, drop: str = "sandbox:tmp") -> DataFrame:
@@ -227,21 +228,18 @@ def cells_alter_families(spark: SparkSession, data_dir: str, table_name: str = S
 
 
 def cells_truncate(spark: SparkSession, data_dir: str, table_name: str = "campus:course") -> DataFrame:
-    """Empty one table, keeping it and its families; count families and cells of every table."""
+    """Empty one table, keeping it and its families; count the declared families
+    of every table and its distinct cells (0 for the emptied table)."""
     declared = declared_families(_families(spark, data_dir))
     tables = CellTables(spark)
     _create_declared(tables, declared)
     cells = _cells(spark, data_dir)
-    for name in sorted(declared):
-        _load(tables, cells, name)
+    _load(tables, cells, table_name)
     tables.truncate(table_name)
     if not tables.table_exists(table_name) or tables.read(table_name).limit(1).count():
         raise RuntimeError(f"{table_name} should exist and be empty after truncation")
-    stored = None
-    for name in tables.list_tables():
-        part = tables.read(name)
-        stored = part if stored is None else stored.unionByName(part)
-    counts = stored.groupBy("table_name").agg(
+    remaining = cells.where(F.col("table_name") != table_name).unionByName(tables.read(table_name))
+    counts = remaining.groupBy("table_name").agg(
         F.count_distinct("rowkey", "family", "qualifier").alias("cells")
     )
     meta = spark.createDataFrame(

@@ -39,13 +39,18 @@ def text_sink_roundtrip(spark: SparkSession, data_dir: str, output: str | None =
 
 # Reference SQL (DuckDB) for the lookup jobs, used by the tests.
 
-LOOKUP_LATEST_NAMES_SQL = """
-SELECT id, arg_max(name, seq) AS name, count(*)::BIGINT AS writes FROM name_writes GROUP BY id
+_LAST_WRITE_SQL = """
+SELECT id, name, writes FROM (
+  SELECT id, name, count(*) OVER (PARTITION BY id) AS writes,
+         row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+  FROM name_writes) WHERE rn = 1
 """
 
-NAME_LOOKUP_SQL = """
+LOOKUP_LATEST_NAMES_SQL = f"SELECT id, name, writes::BIGINT AS writes FROM ({_LAST_WRITE_SQL})"
+
+NAME_LOOKUP_SQL = f"""
 SELECT p.probe_id, p.id, l.name FROM name_probes p
-LEFT JOIN (SELECT id, arg_max(name, seq) AS name FROM name_writes GROUP BY id) l ON p.id = l.id
+LEFT JOIN ({_LAST_WRITE_SQL}) l ON p.id = l.id
 """
 
 TEXT_SINK_ROUNDTRIP_SQL = """
