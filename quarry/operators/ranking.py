@@ -88,33 +88,46 @@ def rank_within_groups(
     partition, the number of its rows in earlier partitions corrects the
     numbers. That table has at most one row per partition.
     """
+    return running_total_within_groups(df, group, order, F.lit(1), name, num_partitions)
+
+
+def running_total_within_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = running sum of ``value`` inside each group following
+    ``order`` (current row included), spreading large groups over many tasks
+    as ``rank_within_groups`` does."""
     group = list(group)
     order_cols = _cols(order)
     # The range bounds come from sampling; the checkpoint fixes one partitioning
-    # for both the slice counts and the numbered rows.
+    # for both the slice totals and the running sums.
     ranged = reliable_checkpoint(
         df.repartitionByRange(_partitions(df, num_partitions), *_cols(group), *order_cols)
         .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_COUNT, value)
     )
-    numbered = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PID, *group).orderBy(*order_cols))
-    )
-    slices = ranged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_COUNT))
+    upto = Window.partitionBy(_PID, *group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = ranged.withColumn(_LOCAL, F.sum(_COUNT).over(upto))
+    slices = ranged.groupBy(_PID, *group).agg(F.sum(_COUNT).alias(_COUNT))
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         slices.withColumn(_CARRY, F.sum(_COUNT).over(earlier))
         .where(F.col(_CARRY).isNotNull())
-        .drop(_COUNT)
+        .select(F.col(_PID).alias("_q_c_pid"), F.col(_CARRY),
+                *[F.col(c).alias(f"_q_c_{i}") for i, c in enumerate(group)])
     )
-    carry = carry.select(F.col(_PID).alias("_q_c_pid"), F.col(_CARRY), *[
-        F.col(c).alias(f"_q_c_{i}") for i, c in enumerate(group)])
     cond = F.col(_PID) == F.col("_q_c_pid")
     for i, c in enumerate(group):
         cond = cond & F.col(c).eqNullSafe(F.col(f"_q_c_{i}"))
     return (
         numbered.join(F.broadcast(carry), cond, "left")
         .withColumn(name, F.col(_LOCAL) + F.coalesce(F.col(_CARRY), F.lit(0)))
-        .drop(_PID, _LOCAL, _CARRY, "_q_c_pid", *[f"_q_c_{i}" for i in range(len(group))])
+        .drop(_PID, _LOCAL, _CARRY, _COUNT, "_q_c_pid", *[f"_q_c_{i}" for i in range(len(group))])
     )
 
 

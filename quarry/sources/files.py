@@ -15,9 +15,10 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import running_total_within_groups
 from quarry.plans.common import materialize
 from quarry.session import ship_package
 
@@ -208,10 +209,10 @@ def merge_small_files(
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.encode("name", "UTF-8").alias("_name_key"),
     )
-    before = Window.partitionBy("folder").orderBy("_name_key").rowsBetween(Window.unboundedPreceding, -1)
-    parted = picked.withColumn(
-        "part", F.floor(F.coalesce(F.sum("length").over(before), F.lit(0)) / part_bytes).cast("int")
-    )
+    # Bytes before each file in its folder; a folder with very many files is
+    # spread over tasks by the skew-safe running total.
+    upto = running_total_within_groups(picked, ["folder"], ["_name_key"], F.col("length"), "_upto")
+    parted = upto.withColumn("part", F.floor((F.col("_upto") - F.col("length")) / part_bytes).cast("int")).drop("_upto")
     parts = parted.groupBy("folder", "part").applyInPandas(
         _merge_parts(out_root.rstrip("/")),
         "folder string, part int, part_path string, file_count long, bytes long",

@@ -91,3 +91,15 @@ def test_pairs_are_distinct_and_sorted(spark):
         ("c", 2, 8), ("c", 5, 9), ("y", 7, 10)]
     bad = sorted(r["line"] for r in parsed.where("reason is not null").collect())
     assert bad == ["b c 9", "x 3.0", "z 4294967296"]
+
+
+def test_running_total_within_groups_matches_window(spark):
+    from quarry.operators.ranking import running_total_within_groups
+
+    rng = random.Random(9)
+    rows = [("big" if rng.random() < 0.6 else f"d{rng.randrange(9)}", f"n{i:05d}", rng.randrange(1000)) for i in range(2500)]
+    df = spark.createDataFrame(rows, "folder string, name string, length long")
+    got = running_total_within_groups(df, ["folder"], ["name"], F.col("length"), "upto", num_partitions=6)
+    w = Window.partitionBy("folder").orderBy("name").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("upto", F.sum("length").over(w))
+    assert sorted(got.collect()) == sorted(want.collect())
