@@ -1,77 +1,56 @@
 """The three highest-priced lines of every order, kept up to date over a stream.
 
-The state of an order is its current top lines (at most ``n`` rows), kept in
-Spark's state store; every micro-batch merges the order's new valid lines into
-it and emits the order's new top lines. Ties are broken by (log_file,
-line_no), so the result does not depend on arrival order.
+Every micro-batch validates its lines (invalid ones are written aside with
+their reason), takes the current top lines of the orders it touches from the
+earlier batches, and keeps the top ``n`` of both with the same partial-limit
+window as the batch job. Ties are broken by (log_file, line_no), so the result
+does not depend on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.operators import orders as O
-from quarry.session import ship_package
-from quarry.streaming.sinks import BatchLog, start_append, start_batches
-
-TOP_SCHEMA = "order_id string, position int, price double, line string, log_file string, line_no long"
-_STATE_SCHEMA = "prices array<double>, lines array<string>, files array<string>, line_nos array<long>"
-_KEEP = O.TOP_LINES
+from quarry.streaming.sinks import BatchLog, start_batches
 
+LINE_COLUMNS = ["order_id", "price", "line", "log_file", "line_no"]
+TOP_SCHEMA = "order_id string, price double, line string, log_file string, line_no bigint, position int"
+REJECT_SCHEMA = "log_file string, line_no bigint, line string, reason string"
 
-def _top_lines(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    cols = ["price", "line", "log_file", "line_no"]
-    keep: list[pd.DataFrame] = []
-    if state.exists:
-        prices, lines, files, nos = state.get
-        keep.append(pd.DataFrame({"price": list(prices), "line": list(lines), "log_file": list(files), "line_no": list(nos)}))
-    for batch in batches:
-        keep.append(batch[cols])
-        merged = pd.concat(keep, ignore_index=True)
-        merged = merged.sort_values(["price", "log_file", "line_no"], ascending=[False, True, True], kind="stable")
-        keep = [merged.head(_KEEP)]
-    top = keep[0].reset_index(drop=True)
-    state.update((top["price"].tolist(), top["line"].tolist(), top["log_file"].tolist(),
-                  [int(x) for x in top["line_no"].tolist()]))
-    yield pd.DataFrame({
-        "order_id": key[0],
-        "position": range(1, len(top) + 1),
-        "price": top["price"].astype("float64"),
-        "line": top["line"],
-        "log_file": top["log_file"],
-        "line_no": top["line_no"].astype("int64"),
-    })
 
+class LiveTopLines:
+    def __init__(self, path: str, n: int = O.TOP_LINES):
+        self.top = BatchLog(f"{path.rstrip('/')}/top")
+        self.rejects = BatchLog(f"{path.rstrip('/')}/rejects")
+        self.n = n
 
-def top_lines_stream(log: DataFrame) -> DataFrame:
-    """Streaming current top lines per order (update mode) from raw order lines."""
-    ship_package(log.sparkSession)
-    valid = O.load_order_lines(log).select("order_id", "price", "line", "log_file", "line_no")
-    return valid.groupBy("order_id").applyInPandasWithState(
-        _top_lines, TOP_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    def merge_batch(self, log: DataFrame, batch_id: int) -> None:
+        spark = log.sparkSession
+        parsed = O.parse_order_lines(log)
+        self.rejects.write(parsed.where(F.col("reason").isNotNull()).select("log_file", "line_no", "line", "reason"), batch_id)
+        fresh = parsed.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+        touched = fresh.select("order_id").distinct()
+        held = self.top.latest(spark, ["order_id"], TOP_SCHEMA, before=batch_id).join(touched, "order_id", "left_semi")
+        candidates = held.select(*LINE_COLUMNS).unionByName(fresh)
+        self.top.write(O.top_lines_per_order(candidates, self.n), batch_id)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current top lines of every order with their hash bucket."""
+        current = self.top.latest(spark, ["order_id"], TOP_SCHEMA)
+        return O.with_order_bucket(current.select("order_id", "position", "price", "line"))
 
-def start_order_top(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's changed orders (their full new top lines) to a ``BatchLog``."""
-    out = BatchLog(path)
-    return start_batches(top_lines_stream(log), out.write, checkpoint, "update", available_now)
+    def read_rejects(self, spark: SparkSession) -> DataFrame:
+        return self.rejects.read(spark, REJECT_SCHEMA).drop("batch_id")
 
 
-def start_order_rejects(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append invalid lines with their reason as they arrive."""
-    return start_append(O.order_rejects(log), path, checkpoint, available_now)
+def start_order_top(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the top lines of every order over a stream of raw order lines."""
+    live = LiveTopLines(path)
+    return start_batches(log.select("log_file", "line_no", "line"), live.merge_batch, checkpoint, "append", available_now)
 
 
 def read_order_top(spark: SparkSession, path: str) -> DataFrame:
-    """Current top lines of every order with their hash bucket."""
-    rows = BatchLog(path).read(spark, TOP_SCHEMA)
-    newest = rows.groupBy("order_id").agg(F.max("batch_id").alias("_newest"))
-    current = rows.join(newest, "order_id").where(F.col("batch_id") == F.col("_newest"))
-    return O.with_order_bucket(current.select("order_id", "position", "price", "line"))
+    return LiveTopLines(path).read(spark)

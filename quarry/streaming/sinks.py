@@ -4,14 +4,17 @@
 (``batch_id=N``). A batch is written with overwrite, so a batch replayed after
 a restart replaces its own files and is never counted twice. For update-mode
 aggregations each batch holds the new values of the keys it changed, and the
-current table is the row of each key from its latest batch.
+current table is the row of each key from its latest batch. A batch that
+builds on earlier state reads only the batches before its own id, so replaying
+it reproduces the same output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,15 +28,20 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, {BATCH} bigint")
-        return reader.parquet(self.path)
-
-    def latest(self, spark: SparkSession, key: Sequence[str], schema: str | None = None) -> DataFrame:
-        """Each key's row from the latest batch that wrote it."""
-        rows = self.read(spark, schema)
+    def read(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """All rows written so far (with ``batch_id``); with ``before``, only those
+        of earlier batches. A log that has no batch yet reads as empty."""
+        full = f"{schema}, {BATCH} bigint"
+        try:
+            rows = spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], full)
+        return rows if before is None else rows.where(F.col(BATCH) < before)
+
+    def latest(self, spark: SparkSession, key: Sequence[str], schema: str, before: int | None = None) -> DataFrame:
+        """The rows of each key from the latest batch that wrote the key (before
+        batch ``before`` when given)."""
+        rows = self.read(spark, schema, before)
         newest = rows.groupBy(*key).agg(F.max(BATCH).alias("_newest"))
         return (
             rows.join(newest, [*key], "inner")
@@ -75,10 +83,3 @@ def start_append(
     return writer.start(path)
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder written by ``start_append`` (only committed files)."""
-    return spark.read.parquet(path)
-
-
-def newest_first(key: Sequence[str]) -> Window:
-    return Window.partitionBy(*key).orderBy(F.col(BATCH).desc())

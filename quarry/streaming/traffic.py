@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import traffic as TR
 from quarry.streaming.sinks import BatchLog, start_append, start_batches
 
-TOTALS_SCHEMA = "phone string, up_packets long, down_packets long, up_bytes long, down_bytes long"
+TOTALS_SCHEMA = "phone string, up_packets bigint, down_packets bigint, up_bytes bigint, down_bytes bigint"
 
 
 def start_traffic_totals(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -1,62 +1,61 @@
 """Streaming word counts.
 
-* ``start_running_counts``: one output row per token in arrival order with the
-  word's running count, from a per-word counter kept in Spark's state store.
-* ``start_word_totals``: a running total per word (no expiry) emitted as
-  updates every micro-batch; with ``dedupe_key`` redelivered lines (same key)
-  count once, also across restarts, because the seen keys live in the
-  checkpointed state.
+* ``start_running_counts``: one output row per token in arrival order (seq,
+  then position in the line) with the word's running count. Every micro-batch
+  numbers its tokens per word with the skew-safe numbering, adds the totals the
+  earlier batches left, and stores the new totals; all of it in Spark SQL.
+* ``start_word_totals``: a running total per word (no expiry) kept in Spark's
+  state store and emitted as updates every micro-batch; with ``dedupe_key``
+  redelivered lines (same key) count once, also across restarts, because the
+  seen keys live in the checkpointed state.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
 from typing import TextIO
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.functions.text import space_tokens
-from quarry.session import ship_package
-from quarry.streaming.sinks import BatchLog, start_append, start_batches
+from quarry.operators.ranking import rank_within_groups
+from quarry.streaming.sinks import BatchLog, start_batches
 
-RUNNING_SCHEMA = "word string, running_count long, seq long"
+RUNNING_SCHEMA = "word string, running_count bigint, seq bigint"
+TOTALS_SCHEMA = "word string, total bigint"
 
 
-def _running_counts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Number this micro-batch's occurrences of one word after those already seen."""
-    seen = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    n = len(rows)
-    state.update((seen + n,))
-    yield pd.DataFrame({
-        "word": key[0],
-        "running_count": np.arange(seen + 1, seen + n + 1, dtype="int64"),
-        "seq": rows["seq"].to_numpy(dtype="int64"),
-    })
+class RunningCounts:
+    """Output rows and per-word totals of a running count, one folder per batch."""
 
+    def __init__(self, path: str):
+        self.rows = BatchLog(f"{path.rstrip('/')}/rows")
+        self.totals = BatchLog(f"{path.rstrip('/')}/totals")
 
-def running_counts(lines: DataFrame) -> DataFrame:
-    """Streaming ``word``, ``running_count``, ``seq`` for lines with ``seq`` and ``line``.
+    def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        tokens = lines.select("seq", F.posexplode(space_tokens("line")).alias("pos", "word"))
+        ranked = rank_within_groups(tokens, ["word"], ["seq", "pos"], name="k")
+        before = self.totals.latest(spark, ["word"], TOTALS_SCHEMA, before=batch_id)
+        seen = ranked.join(before, "word", "left").withColumn("seen", F.coalesce("total", F.lit(0)))
+        self.rows.write(seen.select("word", (F.col("seen") + F.col("k")).alias("running_count"), "seq"), batch_id)
+        batch_totals = seen.groupBy("word").agg((F.max("seen") + F.max("k")).alias("total"))
+        self.totals.write(batch_totals, batch_id)
 
-    Arrival order is seq, then the token's position in its line; micro-batches
-    must arrive in seq order for the numbering to follow it.
-    """
-    ship_package(lines.sparkSession)
-    tokens = lines.select("seq", F.posexplode(space_tokens("line")).alias("pos", "word"))
-    return tokens.groupBy("word").applyInPandasWithState(
-        _running_counts, RUNNING_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout
-    )
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.rows.read(spark, RUNNING_SCHEMA).drop("batch_id")
 
 
 def start_running_counts(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append one row per token to ``path``; counters resume from ``checkpoint``."""
-    return start_append(running_counts(lines), path, checkpoint, available_now)
+    """Number every token of a stream of (seq, line) rows with its word's running count."""
+    counts = RunningCounts(path)
+    return start_batches(lines.select("seq", "line"), counts.merge_batch, checkpoint, "append", available_now)
+
+
+def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``word``, ``running_count``, ``seq`` written by ``start_running_counts``."""
+    return RunningCounts(path).read(spark)
 
 
 def word_totals(lines: DataFrame, dedupe_key: str | None = None) -> DataFrame:
@@ -77,13 +76,14 @@ def start_word_totals(
 ) -> StreamingQuery:
     """Keep totals per word; every micro-batch writes the updated totals to a
     ``BatchLog`` at ``path`` and, when ``out`` is given, prints them there as
-    ``(word,count)`` lines."""
+    ``(word,count)`` lines, streamed to the driver one partition at a time."""
     log = BatchLog(path)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         log.write(updates, batch_id)
         if out is not None:
-            for row in log.read(updates.sparkSession).where(F.col("batch_id") == batch_id).toLocalIterator():
+            written = log.read(updates.sparkSession, "word string, count bigint").where(F.col("batch_id") == batch_id)
+            for row in written.toLocalIterator():
                 out.write(f"({row['word']},{row['count']})\n")
             out.flush()
 
@@ -92,8 +92,4 @@ def start_word_totals(
 
 def read_word_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current total of every word from a ``start_word_totals`` output."""
-    return BatchLog(path).latest(spark, ["word"], "word string, count long")
-
-
-def console() -> TextIO:
-    return sys.stdout
+    return BatchLog(path).latest(spark, ["word"], "word string, count bigint")

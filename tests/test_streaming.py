@@ -5,10 +5,12 @@ import io
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as C
+from quarry.operators import orders as O
 from quarry.operators import text as T
 from quarry.session import new_output_dir
 from quarry.streaming import cells as SC
 from quarry.streaming import ingest as SI
+from quarry.streaming import orders as SO
 from quarry.streaming import wordcount as SW
 from quarry.streaming.sources import socket_lines
 
@@ -30,7 +32,7 @@ def test_running_counts_survive_restarts(spark):
         land(spark, landing, rows)
         stream = spark.readStream.schema(LINE_SCHEMA).parquet(landing)
         run(SW.start_running_counts(stream, out, ckpt))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in SW.read_running_counts(spark, out).collect())
     assert got == sorted([
         ("a", 1, 1), ("a", 2, 1), ("b", 1, 1), ("", 1, 2),
         ("b", 2, 3), ("", 2, 3), ("a", 3, 3),
@@ -83,6 +85,22 @@ def test_streamed_changes_equal_batch_apply(spark):
     assert {r["change_id"]: r["reason"] for r in table.read_rejects(spark).collect()} == {4: "undeclared_family"}
 
 
+def test_live_top_lines_equal_batch_top_lines(spark):
+    schema = "log_file string, line_no long, line string"
+    rows = [("a", 1, "o1 g1 5"), ("a", 2, "o1 g2 9"), ("a", 3, "o2 g1 1"), ("a", 4, "o1 g3 n/a"),
+            ("b", 1, "o1 g4 9"), ("b", 2, "o1 g5 7"), ("b", 3, "o2 g2 1"), ("b", 4, "o1 g6 9")]
+    landing, out, ckpt = (new_output_dir(spark, n) for n in ("land", "out", "ckpt"))
+    for part in (rows[4:], rows[:4]):  # later lines first: ties still follow (log_file, line_no)
+        land(spark, landing, part, schema)
+        run(SO.start_order_top(spark.readStream.schema(schema).parquet(landing), out, ckpt))
+    live = sorted(tuple(r) for r in SO.read_order_top(spark, out).collect())
+    batch_lines = O.load_order_lines(spark.createDataFrame(rows, schema))
+    batch = O.with_order_bucket(O.top_lines_per_order(batch_lines)).select("order_id", "position", "price", "line", "bucket")
+    assert live == sorted(tuple(r) for r in batch.collect())
+    assert [r[3] for r in sorted(live, key=lambda r: (r[0], r[1]))][:3] == ["o1 g2 9", "o1 g4 9", "o1 g6 9"]
+    assert [r["line_no"] for r in SO.LiveTopLines(out).read_rejects(spark).collect()] == [4]
+
+
 def test_socket_source_builds_a_streaming_plan(spark):
     lines = socket_lines(spark, "localhost", 9999)
     assert lines.isStreaming
