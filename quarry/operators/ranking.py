@@ -157,3 +157,12 @@ def top_n(df: DataFrame, order: Sequence[Column | str], n: int, name: str = "pos
     order_cols = _cols(order)
     head = df.orderBy(*order_cols).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
+
+
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per ``key``: the first following ``order`` (nothing is summed).
+
+    Planned like ``top_n_per_group`` with n = 1, so every map task forwards at
+    most one row per key.
+    """
+    return top_n_per_group(df, key, order, 1).drop("position")

@@ -103,3 +103,11 @@ def test_running_total_within_groups_matches_window(spark):
     w = Window.partitionBy("folder").orderBy("name").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("upto", F.sum("length").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_first_per_key_keeps_one_row_without_summing(spark):
+    from quarry.operators.ranking import first_per_key
+
+    df = spark.createDataFrame([("p1", 3, "a"), ("p1", 1, "b"), ("p2", 5, "c"), ("p1", 1, "d")], "phone string, v int, tag string")
+    got = sorted(tuple(r) for r in first_per_key(df, ["phone"], ["v", "tag"]).collect())
+    assert got == [("p1", 1, "b"), ("p2", 5, "c")]
