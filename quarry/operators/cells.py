@@ -214,14 +214,14 @@ def cell_state(cells: DataFrame, changes: DataFrame) -> DataFrame:
     """Per cell: the highest put ``_put`` = struct(version, value) and the highest
     cell delete version ``_del``. Both are maxima, so merging states of any
     split of the input (or the same input twice) gives the same state."""
-    puts = cells.select(*CELL_KEY, F.struct("version", "value").alias("_put"), F.lit(None).cast("bigint").alias("_del"))
-    change_puts = changes.where(F.col("op") == "put").select(
-        *CELL_KEY, F.struct("version", "value").alias("_put"), F.lit(None).cast("bigint").alias("_del")
-    )
-    dels = changes.where(F.col("op") == "delete_cell").select(
-        *CELL_KEY, F.lit(None).cast(puts.schema["_put"].dataType).alias("_put"), F.col("version").alias("_del")
+    stored = cells.select(*CELL_KEY, F.struct("version", "value").alias("_put"), F.lit(None).cast("bigint").alias("_del"))
+    op = F.col("op")
+    changed = changes.where(op.isin("put", "delete_cell")).select(
+        *CELL_KEY,
+        F.when(op == "put", F.struct("version", "value")).alias("_put"),
+        F.when(op == "delete_cell", F.col("version")).alias("_del"),
     )
-    return merge_cell_state(puts.unionByName(change_puts).unionByName(dels))
+    return merge_cell_state(stored.unionByName(changed))
 
 
 def merge_cell_state(states: DataFrame) -> DataFrame:
