@@ -97,6 +97,14 @@ def inverted_index_job(spark: SparkSession, data_dir: str, output: str | None =
     return index
 
 
+def index_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted index of every text file under ``root`` (hidden files included),
+    files identified by base name."""
+    from quarry.sources.files import text_tree
+
+    return T.inverted_index(T.term_frequency(T.lines_by_base_name(text_tree(spark, root))))
+
+
 def inverted_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word, the sorted base names of the files holding it."""
     return T.inverted_index_files(T.term_frequency(_corpus_files(spark, data_dir)))

@@ -287,3 +287,49 @@ def compare_trees(spark: SparkSession, src_root: str, dst_root: str) -> DataFram
             (F.col("s.length") == F.col("t.length")) & (F.col("s.digest") == F.col("t.digest")), F.lit(False)
         ).alias("identical"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Lines of every file in a tree
+
+
+def _is_hidden_rel(rel_path):
+    """True when a file or one of its folders starts with '_' or '.' (Spark's
+    file readers skip those)."""
+    return F.exists(F.split(rel_path, "/"), lambda part: part.startswith("_") | part.startswith("."))
+
+
+def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of each file in ``path``, split at LF, CR or CRLF like Spark's text reader."""
+    import re
+
+    terminator = re.compile(r"\r\n|\r|\n")
+    for batch in batches:
+        paths, lines = [], []
+        for path in batch["path"]:
+            fsys, inner = filesystem(path)
+            with fsys.open_input_stream(inner) as reader:
+                text = reader.read().decode("utf-8", errors="replace")
+            parts = terminator.split(text)
+            if parts and parts[-1] == "":
+                parts.pop()
+            paths.extend([path] * len(parts))
+            lines.extend(parts)
+        yield pd.DataFrame({"path": paths, "line": lines})
+
+
+def text_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``line`` for every line of every file under ``root``.
+
+    Visible files are read by Spark's splittable text reader; files that it
+    skips (a name or folder starting with '_' or '.') are found by the full
+    listing and read by executor tasks instead, so no file is left out.
+    """
+    from quarry.sources.text import text_scan
+
+    root = root.rstrip("/")
+    visible = text_scan(spark, root, recursive=True)
+    hidden = file_manifest(spark, root).where(_is_hidden_rel(F.col("rel_path"))).select("path")
+    ship_package(spark)
+    hidden_lines = hidden.repartition("path").mapInPandas(_read_lines, "path string, line string")
+    return visible.unionByName(hidden_lines)

@@ -68,3 +68,13 @@ def test_merge_concatenates_in_name_order(spark, tmp_path):
     assert content[src] == b"zero|" + b"this is file 1\n" + b"ten|"  # names by bytes: file0 < file1 < file10
     assert counts[src] == (3, 24)
     assert content[os.path.join(src, "dict1")] == b"this is file 2"
+
+
+def test_text_tree_reads_hidden_files_too(spark, tmp_path):
+    root = tmp_path / "corpus"
+    (root / "_logs").mkdir(parents=True)
+    (root / "a.txt").write_bytes(b"one two\r\nthree\n\n")
+    (root / ".hidden").write_bytes(b"h1\rh2")
+    (root / "_logs" / "x").write_bytes(b"inside\n")
+    got = sorted((r["path"].rsplit("/", 1)[-1], r["line"]) for r in FS.text_tree(spark, str(root)).collect())
+    assert got == [(".hidden", "h1"), (".hidden", "h2"), ("a.txt", ""), ("a.txt", "one two"), ("a.txt", "three"), ("x", "inside")]
