@@ -59,7 +59,7 @@ def evaluate_once(df: DataFrame, keep: Sequence[str], expr: Column, name: str) -
 
     Catalyst pushes filters below projections by substituting the projected
     expressions into them, so a filter on values derived from a parsed line
-    would parse the line again for every reference. A generator is not
+    would parse the line again for every use. A generator is not
     crossed that way: routing the value through ``inline`` of a one-element
     array computes it exactly once and later filters read the result.
     """

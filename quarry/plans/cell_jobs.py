@@ -1,8 +1,8 @@
 """Wide-column table jobs over ``wide_cells`` (stored cells), ``cell_mutations``
 (the change log) and ``cell_families`` (declared families per table).
 
-Parameters default to the values of the scripted student/device examples; all
-of them can be passed explicitly.
+Parameters default to the campus student table and the device metrics table;
+all of them can be passed explicitly.
 """
 
 from __future__ import annotations
@@ -251,7 +251,7 @@ def cells_truncate(spark: SparkSession, data_dir: str, table_name: str = "campus
 
 
 def cell_table_session_job(spark: SparkSession, data_dir: str, table_name: str = STUDENT) -> DataFrame:
-    """The scripted session on one table: create namespace and table, put the
+    """A session of table operations on one table: create namespace and table, put the
     stored cells, scan, range scan, get a row, count rows, delete rows, count
     again, drop the table and the namespace. Returns one row per step with the
     number of cells or rows it returned."""
@@ -280,7 +280,8 @@ def cell_table_session_job(spark: SparkSession, data_dir: str, table_name: str =
     return spark.createDataFrame([(s, int(n)) for s, n in steps], schema)
 
 
-# Reference SQL (DuckDB) for the cell jobs, used by the tests. These restate each
+# The same results stated in SQL (DuckDB dialect); the tests compare the jobs with
+# them. These restate each
 # result the direct way: rank every stored version, filter every put.
 
 def _current_sql(where: str = "TRUE") -> str:

@@ -37,7 +37,7 @@ def text_sink_roundtrip(spark: SparkSession, data_dir: str, output: str | None =
     return read_lines(spark, path)
 
 
-# Reference SQL (DuckDB) for the lookup jobs, used by the tests.
+# The same results stated in SQL (DuckDB dialect); the tests compare the jobs with them.
 
 _LAST_WRITE_SQL = """
 SELECT id, name, writes FROM (

@@ -81,7 +81,7 @@ def pair_sort_job(spark: SparkSession, data_dir: str, output: str | None = None)
     return ranked.select("word", "num", "position")
 
 
-# Reference SQL (DuckDB) for the order jobs, used by the tests.
+# The same results stated in SQL (DuckDB dialect); the tests compare the jobs with them.
 
 # Java String.hashCode over UTF-16 code units, folded modulo 2^32.
 _JAVA_HASH_SQL = """

@@ -141,7 +141,7 @@ def documents_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.inverted_index(named)
 
 
-# Reference SQL (DuckDB) for the text jobs, used by the tests as an independent
+# The same results stated in SQL (DuckDB dialect), used by the tests as an independent
 # statement of each result. Tables are views named after the input tables.
 
 _SPACE_TOKENS_SQL = """

@@ -118,7 +118,7 @@ def traffic_top_phones(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return TR.top_phones_by_volume(_totals(spark, data_dir), n)
 
 
-# Reference SQL (DuckDB) for the traffic jobs, used by the tests.
+# The same results stated in SQL (DuckDB dialect); the tests compare the jobs with them.
 
 _FIELDS_SQL = """
 SELECT log_file, line_no, line,

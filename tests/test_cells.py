@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from quarry.operators import cells as C
 from quarry.operators.catalog import CellTables
 
-# Student table of the scripted session; the last row stands in for a non-ASCII key.
+# Made-up student table; the last row has a non-ASCII key and a non-numeric id.
 STUDENTS = [
     ("Tom", "20210000000001", "1", "75", "82"),
     ("Jerry", "20210000000002", "1", "85", "67"),

@@ -76,10 +76,10 @@ def test_utf16_length_counts_surrogate_pairs(spark):
 
 @pytest.mark.parametrize(
     "order_id,bucket",
-    # Buckets of the published order example: (hashCode & MAX_INT) % 3.
+    # Known buckets of these ids: (hashCode & MAX_INT) % 3.
     [("order_001", 2), ("order_002", 0), ("order_003", 1), ("order_004", 2), ("order_005", 0), ("order_006", 1)],
 )
-def test_java_hash_bucket_matches_published_buckets(spark, order_id, bucket):
+def test_java_hash_bucket_matches_known_buckets(spark, order_id, bucket):
     assert one_col(spark, [order_id], lambda c: java_hash_bucket(c, 3)) == [bucket]
 
 

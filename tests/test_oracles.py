@@ -1,4 +1,5 @@
-"""Every table job compared with its reference SQL run by DuckDB on the same tables.
+"""Every table job compared with the same result stated in SQL and run by DuckDB
+on the same tables.
 
 Runs at sf0.01 and on the small table copy with nulls, repeated rows and
 repeated keys.
@@ -86,10 +87,10 @@ def check(spark, folder, con, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, duck_sf, job, sql):
+def test_matches_sql_statement(spark, sf001, duck_sf, job, sql):
     check(spark, sf001, duck_sf, job, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd, duck_odd, job, sql):
     check(spark, odd, duck_odd, job, sql)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import orders as O
 from quarry.operators.ranking import global_position, rank_within_groups
 
-# The published order example (single spaces), in input order.
+# Made-up order lines (single spaces), in input order, with a repeated line and ties.
 ORDER_LINES = [
     "order_001 goods_001 100", "order_001 goods_002 200", "order_001 goods_003 230",
     "order_002 goods_001 300", "order_002 goods_002 400", "order_002 goods_004 500",
@@ -34,7 +34,7 @@ def order_log(spark, lines):
     return spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)], "log_file string, line_no long, line string")
 
 
-def test_top_three_lines_and_buckets_match_published_output(spark):
+def test_top_three_lines_and_buckets(spark):
     valid = O.load_order_lines(order_log(spark, ORDER_LINES))
     top = O.with_order_bucket(O.top_lines_per_order(valid)).collect()
     got = {}

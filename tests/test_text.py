@@ -16,7 +16,7 @@ def lines(spark, values):
     return spark.createDataFrame([(v,) for v in values], "line string")
 
 
-def test_word_count_published_example(spark):
+def test_word_count_small_example(spark):
     got = {r["word"]: r["count"] for r in T.word_count(lines(spark, HELLO)).collect()}
     assert got == {"hello": 5, "hbase": 1, "hadoop": 1, "hive": 1, "kubernetes": 1, "java": 1}
 
@@ -54,7 +54,7 @@ def test_word_count_independent_of_partitioning(spark):
 INDEX_FILES = {"file_0": "it is what it is", "file_1": "what is it", "file_2": "it is a banana"}
 
 
-def test_inverted_index_published_example(spark):
+def test_inverted_index_small_example(spark):
     df = spark.createDataFrame(list(INDEX_FILES.items()), "file string, line string")
     tf = T.term_frequency(df)
     assert tf.count() == 10
