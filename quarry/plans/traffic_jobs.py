@@ -44,7 +44,7 @@ def _write_summary(totals: DataFrame, path: str) -> str:
     return path
 
 
-def run_totals(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> tuple[DataFrame, str]:
+def _run_totals(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> tuple[DataFrame, str]:
     """Totals per phone, with rejects and the text summary written; returns
     (totals, summary folder)."""
     write_rejects(TR.flow_rejects(_log(spark, data_dir)), "traffic-rejects")
@@ -55,7 +55,7 @@ def run_totals(spark: SparkSession, data_dir: str, summary_path: str | None = No
 
 def traffic_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-phone sums of packets and volume, up and down, over valid lines."""
-    totals, _ = run_totals(spark, data_dir)
+    totals, _ = _run_totals(spark, data_dir)
     return totals
 
 
@@ -72,7 +72,7 @@ def _write_ranking(ranked: DataFrame, spark: SparkSession, label: str) -> str:
 def traffic_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone numbered by upstream packets descending (ties by phone),
     computed from the written summary and written in rank order."""
-    _, summary = run_totals(spark, data_dir)
+    _, summary = _run_totals(spark, data_dir)
     ranked = materialize(TR.flow_ranking(_summary(spark, summary)), "traffic-ranking")
     _write_ranking(ranked, spark, "traffic-ranking-text")
     return ranked
@@ -80,7 +80,7 @@ def traffic_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_ranking_drop_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One phone (the smallest) per distinct upstream packet total, in rank order."""
-    _, summary = run_totals(spark, data_dir)
+    _, summary = _run_totals(spark, data_dir)
     ranked = materialize(TR.flow_ranking_drop_ties(_summary(spark, summary)), "traffic-ranking-ties")
     _write_ranking(ranked, spark, "traffic-ranking-ties-text")
     return ranked
@@ -92,7 +92,7 @@ def _write_routed(routed: DataFrame, spark: SparkSession) -> str:
 
 def traffic_prefix_routed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary split into four outputs by phone prefix (135, 136, 137, other)."""
-    _, summary = run_totals(spark, data_dir)
+    _, summary = _run_totals(spark, data_dir)
     routed = materialize(TR.with_prefix_bucket(_summary(spark, summary)), "traffic-routed-rows")
     _write_routed(routed, spark)
     return routed
@@ -100,7 +100,7 @@ def traffic_prefix_routed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_report_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, full ranking and prefix routing, each written as its own output."""
-    _, summary = run_totals(spark, data_dir)
+    _, summary = _run_totals(spark, data_dir)
     ranked = TR.flow_ranking(_summary(spark, summary))
     report = materialize(TR.with_prefix_bucket(ranked), "traffic-report")
     _write_ranking(report, spark, "traffic-report-ranking")
