@@ -14,20 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read table ``name`` as a file stream: every Parquet file that lands in its
-    folder (or the single file itself) becomes input of a micro-batch."""
-    path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A file stream source watches a folder; a single-file table is selected by name.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy row work at least ``min_partitions`` tasks.
 

@@ -40,11 +40,6 @@ def key_value_line(key: Column, value: Column) -> Column:
     )
 
 
-def tab_line(*cols: Column | str) -> Column:
-    """Tab-joined text of the given columns (nulls become empty fields)."""
-    return F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), F.lit("")) for c in cols])
-
-
 def text_sink(lines: DataFrame, path: str, line_col: str = "line", partition_by: str | None = None) -> str:
     """Write one text line per row into ``path``, failing if it already exists."""
     writer = lines.select(line_col, *([partition_by] if partition_by else [])).write.mode("errorifexists")

@@ -12,7 +12,7 @@ from quarry.streaming import cells as SC
 from quarry.streaming import ingest as SI
 from quarry.streaming import orders as SO
 from quarry.streaming import wordcount as SW
-from quarry.streaming.sources import socket_lines
+from quarry.streaming.sources import socket_lines, text_stream
 
 LINE_SCHEMA = "seq long, line string"
 
@@ -107,3 +107,16 @@ def test_socket_source_builds_a_streaming_plan(spark):
     assert SW.word_totals(lines).isStreaming
     assert T.space_split_words(lines).columns == ["word"]
     assert "word" in SW.word_totals(lines).select(F.col("word")).columns
+
+
+def test_text_file_stream_word_totals(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # A small made-up text with CRLF endings and no final newline.
+    text = "hello world\r\nhello flink\r\nhello spark\r\nhello scala\r\nhow are you\r\nfine thank you\r\nand you"
+    (folder / "hello.txt").write_bytes(text.encode())
+    out, ckpt = new_output_dir(spark, "out"), new_output_dir(spark, "ckpt")
+    run(SW.start_word_totals(text_stream(spark, str(folder)), out, ckpt))
+    totals = {r["word"]: r["count"] for r in SW.read_word_totals(spark, out).collect()}
+    assert len(totals) == 11 and sum(totals.values()) == 16
+    assert totals["hello"] == 4 and totals["you"] == 3
