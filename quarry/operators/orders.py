@@ -89,10 +89,7 @@ def parse_pairs(pair_lines: DataFrame, line_col: str = "line", keep: Sequence[st
 
 
 def sort_distinct_pairs(pairs: DataFrame) -> DataFrame:
-    """Distinct (word, num) numbered by word ascending then num ascending.
-
-    Duplicates are removed inside the range shuffle that also orders the rows.
-    """
+    """Distinct (word, num) numbered by word ascending then num ascending."""
     return global_position(pairs.select("word", "num"), ["word", "num"], distinct=True)
 
 

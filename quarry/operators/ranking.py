@@ -48,12 +48,14 @@ def global_position(
     broadcast table of per-partition counts turns that into a global position.
     The result keeps the range partitioning and order, so writing it yields
     files whose concatenation in name order is sorted. With ``distinct``,
-    duplicate rows are removed inside the same range shuffle.
+    duplicate rows are removed first.
     """
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *order_cols)
     if distinct:
-        ranged = ranged.distinct()
+        # Dedupe first: its partial aggregation drops copies inside each map task,
+        # so a row repeated very often never reaches one range partition in bulk.
+        df = df.distinct()
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), *order_cols)
     # The range bounds come from sampling; the checkpoint fixes one partitioning
     # for both the counts and the numbered rows.
     tagged = reliable_checkpoint(
