@@ -6,7 +6,8 @@ applying a micro-batch twice, in another order, or after a late record with an
 old version gives the same table. Each micro-batch validates its records,
 writes the invalid ones aside, and merges its valid ones into the stored table
 as a state delta in a ``BatchLog``; ``read_cells`` folds the stored base and
-all deltas into the current cells. ``compact`` folds them into a new base.
+all deltas into the current cells; every ``snapshot_every`` batches the folded
+state is stored as a snapshot that later reads start from.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ ROW_SCHEMA = "table_name string, rowkey string, _rdel bigint"
 class StreamedCellTable:
     """A cell table stored as a base state plus one state delta per micro-batch."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, snapshot_every: int | None = 10):
         self.root = root.rstrip("/")
-        self.cell_log = BatchLog(f"{self.root}/cell_state")
-        self.row_log = BatchLog(f"{self.root}/row_deletes")
+        self.cell_log = BatchLog(f"{self.root}/cell_state", snapshot_every,
+                                 lambda rows: C.merge_cell_state(rows.drop("batch_id")))
+        self.row_log = BatchLog(f"{self.root}/row_deletes", snapshot_every,
+                                lambda rows: C.merge_row_deletes(rows.drop("batch_id")))
         self.rejects = BatchLog(f"{self.root}/rejects")
 
     def write_base(self, cells: DataFrame) -> None:

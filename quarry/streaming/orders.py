@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import orders as O
-from quarry.streaming.sinks import BatchLog, start_batches
+from quarry.streaming.sinks import BatchLog, latest_log, start_batches
 
 LINE_COLUMNS = ["order_id", "price", "line", "log_file", "line_no"]
 TOP_SCHEMA = "order_id string, price double, line string, log_file string, line_no bigint, position int"
@@ -22,8 +22,8 @@ REJECT_SCHEMA = "log_file string, line_no bigint, line string, reason string"
 
 
 class LiveTopLines:
-    def __init__(self, path: str, n: int = O.TOP_LINES):
-        self.top = BatchLog(f"{path.rstrip('/')}/top")
+    def __init__(self, path: str, n: int = O.TOP_LINES, snapshot_every: int | None = 10):
+        self.top = latest_log(f"{path.rstrip('/')}/top", ["order_id"], snapshot_every)
         self.rejects = BatchLog(f"{path.rstrip('/')}/rejects")
         self.n = n
 
@@ -46,9 +46,10 @@ class LiveTopLines:
         return self.rejects.read(spark, REJECT_SCHEMA).drop("batch_id")
 
 
-def start_order_top(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_order_top(log: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                    snapshot_every: int | None = 10) -> StreamingQuery:
     """Keep the top lines of every order over a stream of raw order lines."""
-    live = LiveTopLines(path)
+    live = LiveTopLines(path, snapshot_every=snapshot_every)
     return start_batches(log.select("log_file", "line_no", "line"), live.merge_batch, checkpoint, "append", available_now)
 
 

@@ -22,11 +22,49 @@ BATCH = "batch_id"
 
 
 class BatchLog:
-    def __init__(self, path: str):
+    """Per-batch folders plus optional snapshots.
+
+    With ``snapshot_every`` and ``compact``, every ``snapshot_every``-th batch
+    also writes ``compact`` of everything up to it into ``_snapshots/upto=N``
+    (a folder Spark's reader of the log skips). Reads then start from the newest
+    snapshot before the requested batch and add only the batches after it, so
+    the work per micro-batch does not grow with the age of the stream. Older
+    batch folders are left in place.
+    """
+
+    def __init__(self, path: str, snapshot_every: int | None = None,
+                 compact: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
+        self.snapshot_every = snapshot_every
+        self.compact = compact
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        every = self.snapshot_every
+        if every and self.compact is not None and batch_id > 0 and batch_id % every == 0:
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            rows = self.read(df.sparkSession, ddl, before=batch_id + 1)
+            self.compact(rows).write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={batch_id}")
+
+    def _newest_snapshot(self, before: int | None) -> int | None:
+        from pyarrow import fs as pafs
+
+        from quarry.sources.files import filesystem
+
+        fsys, inner = filesystem(f"{self.path}/_snapshots")
+        try:
+            infos = fsys.get_file_info(pafs.FileSelector(inner, recursive=False))
+        except (FileNotFoundError, OSError):
+            return None
+        done = []
+        for info in infos:
+            name = info.path.rsplit("/", 1)[-1]
+            if info.type == pafs.FileType.Directory and name.startswith("upto="):
+                upto = int(name[len("upto="):])
+                marker = fsys.get_file_info(f"{info.path}/_SUCCESS")
+                if marker.type == pafs.FileType.File and (before is None or upto < before):
+                    done.append(upto)
+        return max(done) if done else None
 
     def read(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
         """All rows written so far (with ``batch_id``); with ``before``, only those
@@ -36,18 +74,33 @@ class BatchLog:
             rows = spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], full)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
+        snap = self._newest_snapshot(before) if self.compact is not None else None
+        if snap is None:
+            return rows
+        base = spark.read.schema(schema).parquet(f"{self.path}/_snapshots/upto={snap}")
+        return rows.where(F.col(BATCH) > snap).unionByName(base.withColumn(BATCH, F.lit(snap).cast("bigint")))
 
     def latest(self, spark: SparkSession, key: Sequence[str], schema: str, before: int | None = None) -> DataFrame:
         """The rows of each key from the latest batch that wrote the key (before
         batch ``before`` when given)."""
-        rows = self.read(spark, schema, before)
-        newest = rows.groupBy(*key).agg(F.max(BATCH).alias("_newest"))
-        return (
-            rows.join(newest, [*key], "inner")
-            .where(F.col(BATCH) == F.col("_newest"))
-            .drop(BATCH, "_newest")
-        )
+        return latest_rows(self.read(spark, schema, before), key)
+
+
+def latest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of each key that carry its highest ``batch_id`` (without that column)."""
+    newest = rows.groupBy(*key).agg(F.max(BATCH).alias("_newest"))
+    return (
+        rows.join(newest, [*key], "inner")
+        .where(F.col(BATCH) == F.col("_newest"))
+        .drop(BATCH, "_newest")
+    )
+
+
+def latest_log(path: str, key: Sequence[str], snapshot_every: int | None = 10) -> BatchLog:
+    """A ``BatchLog`` of per-key updates whose snapshots keep each key's latest rows."""
+    return BatchLog(path, snapshot_every, lambda rows: latest_rows(rows, key))
 
 
 def start_batches(

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import traffic as TR
-from quarry.streaming.sinks import BatchLog, start_append, start_batches
+from quarry.streaming.sinks import latest_log, start_append, start_batches
 
 TOTALS_SCHEMA = "phone string, up_packets bigint, down_packets bigint, up_bytes bigint, down_bytes bigint"
 
 
-def start_traffic_totals(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_traffic_totals(log: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                         snapshot_every: int | None = 10) -> StreamingQuery:
     """Keep 64-bit totals per phone over valid lines; each micro-batch writes the
     phones it changed to a ``BatchLog`` at ``path``."""
     totals = TR.flow_totals(TR.phone_counters(log))
-    log_out = BatchLog(path)
+    log_out = latest_log(path, ["phone"], snapshot_every)
     return start_batches(totals, log_out.write, checkpoint, "update", available_now)
 
 
@@ -25,4 +26,4 @@ def start_traffic_rejects(log: DataFrame, path: str, checkpoint: str, available_
 
 
 def read_traffic_totals(spark: SparkSession, path: str) -> DataFrame:
-    return BatchLog(path).latest(spark, ["phone"], TOTALS_SCHEMA)
+    return latest_log(path, ["phone"]).latest(spark, ["phone"], TOTALS_SCHEMA)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import space_tokens
 from quarry.operators.ranking import rank_within_groups
-from quarry.streaming.sinks import BatchLog, start_batches
+from quarry.streaming.sinks import BatchLog, latest_log, start_batches
 
 RUNNING_SCHEMA = "word string, running_count bigint, seq bigint"
 TOTALS_SCHEMA = "word string, total bigint"
@@ -29,9 +29,9 @@ TOTALS_SCHEMA = "word string, total bigint"
 class RunningCounts:
     """Output rows and per-word totals of a running count, one folder per batch."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, snapshot_every: int | None = 10):
         self.rows = BatchLog(f"{path.rstrip('/')}/rows")
-        self.totals = BatchLog(f"{path.rstrip('/')}/totals")
+        self.totals = latest_log(f"{path.rstrip('/')}/totals", ["word"], snapshot_every)
 
     def merge_batch(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
@@ -47,9 +47,10 @@ class RunningCounts:
         return self.rows.read(spark, RUNNING_SCHEMA).drop("batch_id")
 
 
-def start_running_counts(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_running_counts(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                         snapshot_every: int | None = 10) -> StreamingQuery:
     """Number every token of a stream of (seq, line) rows with its word's running count."""
-    counts = RunningCounts(path)
+    counts = RunningCounts(path, snapshot_every)
     return start_batches(lines.select("seq", "line"), counts.merge_batch, checkpoint, "append", available_now)
 
 
@@ -73,11 +74,12 @@ def start_word_totals(
     dedupe_key: str | None = None,
     out: TextIO | None = None,
     available_now: bool = True,
+    snapshot_every: int | None = 10,
 ) -> StreamingQuery:
     """Keep totals per word; every micro-batch writes the updated totals to a
     ``BatchLog`` at ``path`` and, when ``out`` is given, prints them there as
     ``(word,count)`` lines, streamed to the driver one partition at a time."""
-    log = BatchLog(path)
+    log = latest_log(path, ["word"], snapshot_every)
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         log.write(updates, batch_id)
@@ -92,4 +94,4 @@ def start_word_totals(
 
 def read_word_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current total of every word from a ``start_word_totals`` output."""
-    return BatchLog(path).latest(spark, ["word"], "word string, count bigint")
+    return latest_log(path, ["word"]).latest(spark, ["word"], "word string, count bigint")

@@ -31,7 +31,7 @@ def test_running_counts_survive_restarts(spark):
     for rows in batches:
         land(spark, landing, rows)
         stream = spark.readStream.schema(LINE_SCHEMA).parquet(landing)
-        run(SW.start_running_counts(stream, out, ckpt))
+        run(SW.start_running_counts(stream, out, ckpt, snapshot_every=1))
     got = sorted(tuple(r) for r in SW.read_running_counts(spark, out).collect())
     assert got == sorted([
         ("a", 1, 1), ("a", 2, 1), ("b", 1, 1), ("", 1, 2),
@@ -46,7 +46,7 @@ def test_word_totals_count_each_seq_once_across_restarts(spark):
     for rows in [[(1, "x y"), (2, "y")], [(2, "y"), (3, "z y")]]:  # seq 2 is redelivered after a restart
         land(spark, landing, rows)
         stream = spark.readStream.schema(LINE_SCHEMA).parquet(landing)
-        run(SW.start_word_totals(stream, out, ckpt, dedupe_key="seq", out=printed))
+        run(SW.start_word_totals(stream, out, ckpt, dedupe_key="seq", out=printed, snapshot_every=1))
     totals = {r["word"]: r["count"] for r in SW.read_word_totals(spark, out).collect()}
     assert totals == {"x": 1, "y": 3, "z": 1}
     assert "(y,3)" in printed.getvalue().splitlines()
@@ -72,7 +72,7 @@ def test_streamed_changes_equal_batch_apply(spark):
         (4, "t:a", "r3", "g", "q", "x", 1, "put"),
         (5, "t:a", "r2", "f", "q", "w6", 6, "put"),
     ]
-    table = SC.StreamedCellTable(new_output_dir(spark, "cells"))
+    table = SC.StreamedCellTable(new_output_dir(spark, "cells"), snapshot_every=1)
     table.write_base(cells)
     landing, ckpt = new_output_dir(spark, "land"), new_output_dir(spark, "ckpt")
     # The late delete of r1 (version 1) arrives last, with a redelivered copy of change 1.
@@ -92,7 +92,7 @@ def test_live_top_lines_equal_batch_top_lines(spark):
     landing, out, ckpt = (new_output_dir(spark, n) for n in ("land", "out", "ckpt"))
     for part in (rows[4:], rows[:4]):  # later lines first: ties still follow (log_file, line_no)
         land(spark, landing, part, schema)
-        run(SO.start_order_top(spark.readStream.schema(schema).parquet(landing), out, ckpt))
+        run(SO.start_order_top(spark.readStream.schema(schema).parquet(landing), out, ckpt, snapshot_every=1))
     live = sorted(tuple(r) for r in SO.read_order_top(spark, out).collect())
     batch_lines = O.load_order_lines(spark.createDataFrame(rows, schema))
     batch = O.with_order_bucket(O.top_lines_per_order(batch_lines)).select("order_id", "position", "price", "line", "bucket")
@@ -120,3 +120,20 @@ def test_text_file_stream_word_totals(spark, tmp_path):
     totals = {r["word"]: r["count"] for r in SW.read_word_totals(spark, out).collect()}
     assert len(totals) == 11 and sum(totals.values()) == 16
     assert totals["hello"] == 4 and totals["you"] == 3
+
+
+def test_snapshots_start_later_reads(spark):
+    import os
+
+    from quarry.streaming.sinks import latest_log
+
+    path = new_output_dir(spark, "log")
+    log = latest_log(path, ["k"], snapshot_every=2)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]):
+        log.write(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
+    assert os.path.isdir(os.path.join(path, "_snapshots", "upto=2"))
+    assert sorted(tuple(r) for r in log.latest(spark, ["k"], "k string, v bigint").collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    before3 = sorted(tuple(r) for r in log.latest(spark, ["k"], "k string, v bigint", before=3).collect())
+    assert before3 == [("a", 2), ("b", 1), ("c", 1)]
+    before2 = sorted(tuple(r) for r in log.latest(spark, ["k"], "k string, v bigint", before=2).collect())
+    assert before2 == [("a", 2), ("b", 1)]
