@@ -101,13 +101,21 @@ def file_manifest(spark: SparkSession, root: str, max_depth: int = 256) -> DataF
 REPORT_SCHEMA = "rel_path string, status string, bytes long"
 
 
-def _copy_files(src_root: str, dst_root: str, ignore_failures: bool):
+def _attempt() -> int:
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    return ctx.attemptNumber() if ctx is not None else 0
+
+
+def _copy_files(src_root: str, dst_root: str, ignore_failures: bool, run_id: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        attempt = _attempt()
         for batch in batches:
             statuses, sizes = [], []
             for rel in batch["rel_path"]:
                 try:
-                    sizes.append(copy_one(f"{src_root}/{rel}", f"{dst_root}/{rel}"))
+                    sizes.append(copy_one(f"{src_root}/{rel}", f"{dst_root}/{rel}", run_id, attempt))
                     statuses.append("copied")
                 except (OSError, FileNotFoundError):
                     if not ignore_failures:
@@ -119,27 +127,54 @@ def _copy_files(src_root: str, dst_root: str, ignore_failures: bool):
     return run
 
 
-def copy_one(src: str, dst: str) -> int:
-    """Copy one file in chunks through a temporary name, then rename over ``dst``.
+def _temp_name(target: str, run_id: str, attempt: int) -> str:
+    parent, name = target.rsplit("/", 1)
+    return f"{parent}/.{name}.{run_id}.{attempt}.tmp"
 
-    A task that dies mid-copy leaves only the temporary file, which a retry
-    does not reuse; an existing ``dst`` is replaced.
-    """
-    sfs, spath = filesystem(src)
-    dfs, dpath = filesystem(dst)
-    parent = dpath.rsplit("/", 1)[0]
-    dfs.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.{dpath.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
+
+def write_through_temp(dfs, target: str, run_id: str, attempt: int, chunks) -> int:
+    """Write ``chunks`` to a temporary file next to ``target`` and rename it over
+    ``target``. Temporary files that earlier attempts of the same run left
+    behind are removed first, so a retried task leaves no partial file."""
+    from pyarrow import fs as pafs
+
+    dfs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    for earlier in range(attempt):
+        stale = _temp_name(target, run_id, earlier)
+        if dfs.get_file_info(stale).type == pafs.FileType.File:
+            dfs.delete_file(stale)
+    tmp = _temp_name(target, run_id, attempt)
     written = 0
-    with sfs.open_input_stream(spath) as reader, dfs.open_output_stream(tmp) as writer:
+    try:
+        with dfs.open_output_stream(tmp) as writer:
+            for chunk in chunks:
+                writer.write(chunk)
+                written += len(chunk)
+    except BaseException:
+        if dfs.get_file_info(tmp).type == pafs.FileType.File:
+            dfs.delete_file(tmp)  # this attempt's own temporary file
+        raise
+    dfs.move(tmp, target)
+    return written
+
+
+def _chunks(fsys, path: str):
+    with fsys.open_input_stream(path) as reader:
         while True:
             chunk = reader.read(CHUNK)
             if not chunk:
                 break
-            writer.write(chunk)
-            written += len(chunk)
-    dfs.move(tmp, dpath)
-    return written
+            yield chunk
+
+
+def copy_one(src: str, dst: str, run_id: str = "copy", attempt: int = 0) -> int:
+    """Copy one file in chunks through a temporary name, then rename over ``dst``
+    (an existing ``dst`` is replaced)."""
+    sfs, spath = filesystem(src)
+    dfs, dpath = filesystem(dst)
+    if sfs.get_file_info(spath).type.name != "File":
+        raise FileNotFoundError(src)
+    return write_through_temp(dfs, dpath, run_id, attempt, _chunks(sfs, spath))
 
 
 def distributed_copy(
@@ -155,7 +190,8 @@ def distributed_copy(
     ship_package(spark)
     src_root, dst_root = src_root.rstrip("/"), dst_root.rstrip("/")
     work = manifest.select("rel_path").repartition(tasks, "rel_path")
-    report = work.mapInPandas(_copy_files(src_root, dst_root, ignore_failures), REPORT_SCHEMA)
+    run_id = uuid.uuid4().hex[:12]
+    report = work.mapInPandas(_copy_files(src_root, dst_root, ignore_failures, run_id), REPORT_SCHEMA)
     return materialize(report, "copy-report")
 
 
@@ -165,27 +201,20 @@ def distributed_copy(
 MERGE_PART_BYTES = 128 * 1024 * 1024
 
 
-def _merge_parts(out_root: str):
+def _merge_parts(out_root: str, run_id: str):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_name_key", kind="stable")
         folder, part = group["folder"].iloc[0], int(group["part"].iloc[0])
         digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
         target = f"{out_root}/{digest}/part-{part:05d}"
         dfs, dpath = filesystem(target)
-        dfs.create_dir(dpath.rsplit("/", 1)[0], recursive=True)
-        tmp = f"{dpath}.{uuid.uuid4().hex}.tmp"
-        written = 0
-        with dfs.open_output_stream(tmp) as writer:
+
+        def chunks():
             for path in group["path"]:
                 sfs, spath = filesystem(path)
-                with sfs.open_input_stream(spath) as reader:
-                    while True:
-                        chunk = reader.read(CHUNK)
-                        if not chunk:
-                            break
-                        writer.write(chunk)
-                        written += len(chunk)
-        dfs.move(tmp, dpath)
+                yield from _chunks(sfs, spath)
+
+        written = write_through_temp(dfs, dpath, run_id, _attempt(), chunks())
         return pd.DataFrame({"folder": [folder], "part": [part], "part_path": [target],
                              "file_count": [len(group)], "bytes": [written]})
     return run
@@ -214,7 +243,7 @@ def merge_small_files(
     upto = running_total_within_groups(picked, ["folder"], ["_name_key"], F.col("length"), "_upto")
     parted = upto.withColumn("part", F.floor((F.col("_upto") - F.col("length")) / part_bytes).cast("int")).drop("_upto")
     parts = parted.groupBy("folder", "part").applyInPandas(
-        _merge_parts(out_root.rstrip("/")),
+        _merge_parts(out_root.rstrip("/"), uuid.uuid4().hex[:12]),
         "folder string, part int, part_path string, file_count long, bytes long",
     )
     parts = materialize(parts, "merge-parts")

@@ -78,3 +78,16 @@ def test_text_tree_reads_hidden_files_too(spark, tmp_path):
     (root / "_logs" / "x").write_bytes(b"inside\n")
     got = sorted((r["path"].rsplit("/", 1)[-1], r["line"]) for r in FS.text_tree(spark, str(root)).collect())
     assert got == [(".hidden", "h1"), (".hidden", "h2"), ("a.txt", ""), ("a.txt", "one two"), ("a.txt", "three"), ("x", "inside")]
+
+
+def test_retry_removes_the_temporary_file_of_a_failed_attempt(tmp_path):
+    src = tmp_path / "a.bin"
+    src.write_bytes(b"0123456789" * 1000)
+    dst = tmp_path / "out" / "a.bin"
+    dst.parent.mkdir()
+    # What a first attempt that died mid-write would have left behind.
+    stale = dst.parent / ".a.bin.run1.0.tmp"
+    stale.write_bytes(b"01234")
+    assert FS.copy_one(str(src), str(dst), "run1", attempt=1) == 10000
+    assert dst.read_bytes() == src.read_bytes()
+    assert sorted(p.name for p in dst.parent.iterdir()) == ["a.bin"]
