@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import orders as O
+from quarry.operators.ranking import top_n_per_group
 from quarry.plans.common import materialize, output_dir, write_rejects
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 LOG = "order_log"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG)
+    return spread(read_table(spark, data_dir, LOG))
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +57,29 @@ def order_top3_job(spark: SparkSession, data_dir: str, output: str | None = None
 def lineitem_top3_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three lines per order on ``lineitem`` (order_<orderkey>, goods_<partkey>,
     extended price), ties by goods id, with the three-way order hash bucket."""
-    items = read_table(spark, data_dir, "lineitem").where(
+    items = spread(read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey", "l_extendedprice")).where(
         F.col("l_partkey").isNotNull() & F.col("l_extendedprice").isNotNull()
     )
     lines = items.select(
-        F.concat(F.lit("order_"), F.col("l_orderkey").cast("string")).alias("order_id"),
+        "l_orderkey",
         F.concat(F.lit("goods_"), F.col("l_partkey").cast("string")).alias("goods_id"),
         F.col("l_extendedprice").alias("price"),
     )
-    top = O.top_lines_per_order(lines, tiebreak=("goods_id",))
-    return O.with_order_bucket(top).select("order_id", "position", "goods_id", "price", "bucket")
+    # Rank within the numeric order key (one order id per key); the order id
+    # text is only built for the kept lines.
+    top = top_n_per_group(lines, ["l_orderkey"], [F.col("price").desc(), F.col("goods_id").asc()], O.TOP_LINES)
+    named = top.select(
+        F.concat(F.lit("order_"), F.col("l_orderkey").cast("string")).alias("order_id"),
+        F.col("position").cast("int").alias("position"), "goods_id", "price",
+    )
+    return O.with_order_bucket(named).select("order_id", "position", "goods_id", "price", "bucket")
 
 
 def pair_sort_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct valid (word, num) pairs numbered by word then num; invalid lines
     are written aside and the pairs are written one ``word num`` line each in
     position order."""
-    parsed = O.parse_pairs(read_table(spark, data_dir, "pair_lines"))
+    parsed = O.parse_pairs(spread(read_table(spark, data_dir, "pair_lines")))
     write_rejects(parsed.where(F.col("reason").isNotNull()).select("log_file", "line", "reason"), "pair-rejects")
     ranked = materialize(O.sort_distinct_pairs(parsed.where(F.col("reason").isNull())), "pairs-sorted")
     ranked.orderBy("position").select(O.pair_line()).write.mode("errorifexists").text(

@@ -21,7 +21,7 @@ CORPUS = "corpus_lines"
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CORPUS)
+    return spread(read_table(spark, data_dir, CORPUS))
 
 
 def _count_line():

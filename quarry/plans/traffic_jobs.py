@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from quarry.operators import traffic as TR
 from quarry.plans.common import materialize, output_dir, write_rejects, write_routed_text
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 from quarry.sources.text import read_lines
 
 LOG = "traffic_log"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG)
+    return spread(read_table(spark, data_dir, LOG))
 
 
 def load_flow_log(spark: SparkSession, data_dir: str) -> DataFrame:
