@@ -81,10 +81,10 @@ def pair_sort_job(spark: SparkSession, data_dir: str, output: str | None = None)
     position order."""
     parsed = O.parse_pairs(read_table(spark, data_dir, "pair_lines"))
     write_rejects(parsed.where(F.col("reason").isNotNull()).select("log_file", "line", "reason"), "pair-rejects")
-    ranked = materialize(O.sort_distinct_pairs(parsed.where(F.col("reason").isNull())), "pairs-sorted")
-    ranked.orderBy("position").select(O.pair_line()).write.mode("errorifexists").text(
-        output_dir(spark, "pairs-text", output)
-    )
+    # The numbered pairs are range-partitioned and sorted, so the part files are
+    # written in position order without another sort.
+    ranked = O.sort_distinct_pairs(parsed.where(F.col("reason").isNull()))
+    ranked.select(O.pair_line()).write.mode("errorifexists").text(output_dir(spark, "pairs-text", output))
     return ranked.select("word", "num", "position")
 
 

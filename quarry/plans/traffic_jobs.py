@@ -64,8 +64,11 @@ def _summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_ranking(ranked: DataFrame, spark: SparkSession, label: str) -> str:
+    """Write summary lines in rank order. The numbered rows come straight from
+    ``global_position``, which leaves them range-partitioned and sorted, so the
+    part files are already in rank order and no second sort is needed."""
     path = output_dir(spark, label, None)
-    ranked.select(TR.summary_line(), "position").orderBy("position").select("line").write.text(path)
+    ranked.select(TR.summary_line()).write.mode("errorifexists").text(path)
     return path
 
 
@@ -73,7 +76,7 @@ def traffic_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone numbered by upstream packets descending (ties by phone),
     computed from the written summary and written in rank order."""
     _, summary = _run_totals(spark, data_dir)
-    ranked = materialize(TR.flow_ranking(_summary(spark, summary)), "traffic-ranking")
+    ranked = TR.flow_ranking(_summary(spark, summary))
     _write_ranking(ranked, spark, "traffic-ranking-text")
     return ranked
 
@@ -81,7 +84,7 @@ def traffic_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_ranking_drop_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One phone (the smallest) per distinct upstream packet total, in rank order."""
     _, summary = _run_totals(spark, data_dir)
-    ranked = materialize(TR.flow_ranking_drop_ties(_summary(spark, summary)), "traffic-ranking-ties")
+    ranked = TR.flow_ranking_drop_ties(_summary(spark, summary))
     _write_ranking(ranked, spark, "traffic-ranking-ties-text")
     return ranked
 
@@ -101,8 +104,7 @@ def traffic_prefix_routed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_report_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, full ranking and prefix routing, each written as its own output."""
     _, summary = _run_totals(spark, data_dir)
-    ranked = TR.flow_ranking(_summary(spark, summary))
-    report = materialize(TR.with_prefix_bucket(ranked), "traffic-report")
+    report = TR.with_prefix_bucket(TR.flow_ranking(_summary(spark, summary)))
     _write_ranking(report, spark, "traffic-report-ranking")
     _write_routed(report, spark)
     return report

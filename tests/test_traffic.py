@@ -1,5 +1,7 @@
 """Traffic log: validation, totals without overflow, rankings and prefix routing."""
 
+from pyspark.sql import functions as F
+
 from quarry.operators import traffic as TR
 
 
@@ -83,3 +85,19 @@ def test_top_phones_by_volume(spark):
     top = TR.top_phones_by_volume(totals(spark), 2).orderBy("position").collect()
     assert [(r["position"], r["phone"], r["total_bytes"]) for r in top] == [
         (1, "15900000004", 4000000002), (2, "13700000003", 189)]
+
+
+def test_ranking_text_is_written_in_rank_order(spark, tmp_path):
+    import os
+
+    from quarry.operators.ranking import global_position
+
+    rows = [(f"p{i:04d}", (i * 7919) % 500) for i in range(2000)]
+    df = spark.createDataFrame(rows, "phone string, up long")
+    ranked = global_position(df, [F.col("up").desc(), F.col("phone").asc()], num_partitions=6)
+    path = str(tmp_path / "ranked")
+    ranked.select(F.concat_ws("\t", "phone", F.col("up").cast("string")).alias("value")).write.text(path)
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    lines = [line for f in parts for line in open(os.path.join(path, f)).read().splitlines()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert lines == [f"{p}\t{u}" for p, u in want]
