@@ -50,3 +50,21 @@ def test_whitespace_tokens_equal_java_split_on_whitespace_runs(spark, values):
 def test_tab_fields_equal_java_split_on_tab(spark, values):
     got = spark_column(spark, values, lambda c: fields_without_trailing_empties(c, "\t"))
     assert got == [java_split(v, "\t") for v in values]
+
+
+def java_hash(s: str) -> int:
+    """Java ``String.hashCode`` over UTF-16 code units, as an unsigned 32-bit value."""
+    data = s.encode("utf-16-be")
+    h = 0
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0xFFFFFFFF
+    return h
+
+
+@SETTINGS
+@given(values=st.lists(st.text(max_size=30), min_size=1, max_size=40))
+def test_java_hash_bucket_matches_utf16_definition(spark, values):
+    from quarry.functions import java_hash_bucket
+
+    got = spark_column(spark, values, lambda c: java_hash_bucket(c, 3))
+    assert got == [(java_hash(v) & 0x7FFFFFFF) % 3 for v in values]
