@@ -68,3 +68,22 @@ def test_java_hash_bucket_matches_utf16_definition(spark, values):
 
     got = spark_column(spark, values, lambda c: java_hash_bucket(c, 3))
     assert got == [(java_hash(v) & 0x7FFFFFFF) % 3 for v in values]
+
+
+def reader_lines(text: str) -> list[str]:
+    """Lines as a line reader returns them: ends at LF, CR or CRLF; a final
+    terminator adds no empty line; an empty text has none."""
+    if text == "":
+        return []
+    parts = re.split("\r\n|\r|\n", text)
+    if parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@SETTINGS
+@given(values=st.lists(st.text(alphabet=st.sampled_from(["a", " ", "\r", "\n", "\t", "é"]), max_size=15), min_size=1, max_size=40))
+def test_split_text_lines_matches_a_line_reader(spark, values):
+    from quarry.functions import split_text_lines
+
+    assert spark_column(spark, values, split_text_lines) == [reader_lines(v) for v in values]
