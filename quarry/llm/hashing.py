@@ -81,7 +81,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
-def slices(batches, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches, column: str, most_bytes: int = 4 << 20, most_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds at most ``most_bytes`` in each.
 
     A single longer text makes a slice of its own; texts are never cut.
@@ -91,6 +91,7 @@ def slices(batches, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.Recor
         at = 0
         while at < batch.num_rows:
             to = max(int(np.searchsorted(ends, ends[at] + most_bytes, side="right")) - 1, at + 1)
+            to = min(to, at + most_rows)
             yield batch.slice(at, to - at)
             at = to
 
