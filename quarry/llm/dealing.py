@@ -49,3 +49,17 @@ def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
         return np.zeros(len(values), dtype=bool)
     known = np.sort(known)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def sliding(values: np.ndarray, size: int, lower=np.minimum) -> np.ndarray:
+    """``lower`` over every ``size`` consecutive values."""
+    span = 1
+    while span * 2 <= size:
+        values, span = lower(values[:-span], values[span:]), span * 2
+    return lower(values[: len(values) - (size - span)], values[size - span :]) if size > span else values
+
+
+def repeats(values: np.ndarray) -> np.ndarray:
+    """Values that occur more than once."""
+    values = np.sort(values)
+    return np.unique(values[1:][values[1:] == values[:-1]])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.dealing import bucket_of, collected, deal, member, starts_of
+from quarry.llm.dealing import bucket_of, collected, deal, member, sliding, starts_of
 from quarry.llm.hashing import Roller, mix, slices, text_buffer, words
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -44,7 +44,7 @@ class _Words:
         hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         self.counts = np.concatenate([np.zeros(0, np.int64), *counts])
         self.length = length
-        self.sums, self.checks = _RUN.sums(hashes), None
+        self.sums = _RUN.sums(hashes)
         self.hashes = hashes
         left = np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(hashes))
         self.at = np.flatnonzero(left >= length)
@@ -66,11 +66,8 @@ class _Words:
         if not len(self.at):
             return np.zeros(0, np.uint64)
         places = np.arange(len(self.hashes) - half + 1)
-        low, span = _RUN.runs(self.sums, places, places + half), 1
-        wanted = self.length - half + 1
-        while span * 2 <= wanted:
-            low, span = np.minimum(low[:-span], low[span:]), span * 2
-        return np.minimum(low[self.at], low[self.at + wanted - span])
+        low = sliding(_RUN.runs(self.sums, places, places + half), self.length - half + 1)
+        return low[self.at]
 
 
 def _code(keys: np.ndarray, buckets: int) -> np.ndarray:
