@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.hashing import slices, text_buffer
 from quarry.session import ship_package
@@ -197,12 +198,10 @@ def label_words(words: Words, model: LanguageModel, penalty: float = SWITCH_PENA
     return labels, model.scripts[labels, words.script]
 
 
-def identify(
-    documents: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", penalty: float = SWITCH_PENALTY
-) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Language of every row of ``documents``.
 
-    Columns: ``key``, ``lang_pred``, ``score`` (share of the letters that lie in spans of that
+    Columns: ``row`` (the whole input row as a struct, so that no name can clash), ``lang_pred``, ``score`` (share of the letters that lie in spans of that
     language and in a script it uses, 0 to 1) and ``lang_spans``, the spans as structs of
     ``lang`` and ``words`` in text order.
 
@@ -241,20 +240,18 @@ def identify(
                         spans[text_of[at]].append({"lang": names[labels[at]], "words": int(size)})
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("key"),
+                    batch.column("row"),
                     pa.array(names[lang], pa.string()),
                     pa.array(score),
                     pa.array(spans, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))),
                 ],
-                names=["key", "lang_pred", "score", "lang_spans"],
+                names=["row", "lang_pred", "score", "lang_spans"],
             )
 
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = dict(rows.dtypes)["key"]
-    labelled = rows.mapInArrow(
-        label, f"key {kind}, lang_pred string, score double, lang_spans array<struct<lang: string, words: long>>"
-    )
-    return labelled.withColumnRenamed("key", key)
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), F.col(text).alias("text"))
+    found = [("lang_pred", "string"), ("score", "double"), ("lang_spans", "array<struct<lang: string, words: long>>")]
+    schema = T.StructType([rows.schema["row"], *(T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in found)])
+    return rows.mapInArrow(label, schema)
 
 
 def _has_letter(text: pa.Scalar, words: Words, i: int) -> bool:
@@ -274,5 +271,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model of the documents not held out."""
     documents = read_table(spark, data_dir, "documents")
     model = fit(documents.where(~held_out(F.col("doc_id"))))
-    found = identify(documents, model)
-    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "lang_spans")
+    found = identify(documents.select("doc_id", "text"), model)
+    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "lang_spans")
