@@ -7,6 +7,11 @@ lists from segments to sets bring them together. The boundary between the two is
 where enumeration begins to cost more than the lists. Sets that meet are grouped and then
 compared by their exact shingles.
 
+At low thresholds segments hold few shingles, and passages that many documents share would bring
+together documents with little else in common. Segments then leave common shingles out, which
+loses nothing because similar sets have the same ones; sets that consist of them to a good
+part are keyed with them as well.
+
 Equal sets are one set throughout, and a task passes on only one set per key, so large
 groups of copies don't make large groups of rows.
 """
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
-from quarry.llm.dealing import collected, deal, starts_of
+from quarry.llm.dealing import collected, deal, member, starts_of
 from quarry.llm.hashing import Roller, lower_ascii, mix, slices, text_buffer, words
 from quarry.plans.common import materialize
 from quarry.session import ship_package
@@ -34,8 +39,13 @@ from quarry.sources.tables import read_table
 LIST_COST = 4
 KEYS_PER_BUCKET = 1 << 20
 # Sets and shingles that a task compares at once; larger groups are compared block by block.
-BLOCK_SETS = 2000
+BLOCK_SETS = 500
 BLOCK_SHINGLES = 1 << 20
+# Shingles count as common if this share of a sample of documents has them.
+COMMON = 0.001
+COMMON_SAMPLE = 5000
+# Sets with at least this share of common shingles are keyed with them.
+COMMON_LEAST = 0.3
 _SLICE = 2 << 20
 _WORD, _RUN = Roller(21), Roller(22)
 
@@ -45,6 +55,10 @@ class Sizes:
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
+        # Below ten shingles in a segment, common ones are left out.
+        self.sparse = percent < 90
+        # A set similar to one below COMMON_LEAST has at most this share of common shingles.
+        self.common_most = COMMON_LEAST * 100 / percent + (100 - percent) / 100 if self.sparse else 0.0
         size = 1
         while self.subsets(size + 1) <= LIST_COST * self._segments(size + 1):
             size += 1
@@ -69,12 +83,14 @@ class Sizes:
 
     def _spare(self, size: int) -> int:
         """Segments beyond that, for those that chance leaves empty."""
-        spare = 1
-        for _ in range(20):
+        short = []
+        for spare in range(1, 3 * int(self._differ(size)) + 4 if size < 1 << 20 else 2):
             parts = self._differ(int(size)) + 1 + spare
-            empty = parts * exp(-size / 1.5 / parts)
-            spare = int(empty + 4 * empty**0.5) + 1
-        return spare
+            empty = parts * exp(-size * (1 - self.common_most / 2) / 1.25 / parts)
+            short.append(empty + 2.5 * empty**0.5 - spare)
+            if short[-1] <= 0:
+                break
+        return 1 + short.index(min(short))
 
     def _segments(self, size: int) -> int:
         return self._differ(size) + 2
@@ -115,15 +131,16 @@ def _set_ids(shingles: np.ndarray, before: np.ndarray) -> np.ndarray:
     return mix(total[before[1:]] - total[before[:-1]] + np.diff(before).astype(np.uint64)).view(np.int64)
 
 
-def set_keys(shingles: np.ndarray, before: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+def set_keys(
+    shingles: np.ndarray, before: np.ndarray, sizes: Sizes, common: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all sets, and the place of the set of each key.
 
-    Two sets whose similarity reaches the threshold share a key.
+    Two sets whose similarity reaches the threshold share a key, whatever is in ``common``.
     """
     size = np.diff(before)
     spread = mix(shingles)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
-    keys, places = [], []
+    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for i in np.flatnonzero((size > 0) & (size <= sizes.largest_partner(sizes.light))):
         own = spread[before[i] : before[i + 1]].tolist()
         whole = sum(own)
@@ -134,34 +151,44 @@ def set_keys(shingles: np.ndarray, before: np.ndarray, sizes: Sizes) -> tuple[np
         ]
         keys.append(mix(np.array(subsets, dtype=np.uint64)))
         places.append(np.full(len(subsets), i))
+    every = np.ones(len(shingles), dtype=bool)
+    if sizes.sparse and common is not None:
+        rare = ~member(shingles, common)
+        share = 1 - np.diff(np.concatenate([[0], np.cumsum(rare)])[before]) / np.maximum(size, 1)
+        families = [(0, rare, share <= sizes.common_most), (1, every, share >= COMMON_LEAST)]
+    else:
+        families = [(0, every, size > 0)]
+    for family, counted, sets in families:
+        for key, place in _segment_keys(shingles, np.where(counted, spread, np.uint64(0)), counted, size, sets, sizes):
+            keys.append(mix(key + np.uint64(family)))
+            places.append(place)
+    return np.concatenate(keys), np.concatenate(places)
+
+
+def _segment_keys(shingles, spread, counted, size, sets, sizes: Sizes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the segments of some ``sets``, made of their ``counted`` shingles."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
+    owners = np.repeat(np.arange(len(size)), size)
     home = np.searchsorted(sizes.firsts, size, side="right") - 1
     for back in (0, 1):
         group = home - back
-        member = (group >= 0) & (size <= sizes.largest_partner(sizes.firsts[np.minimum(home - back + 1, len(sizes.firsts) - 1)] - 1))
-        chosen = np.flatnonzero(member)
-        if not len(chosen):
-            continue
-        inside = np.repeat(member, size)
-        at = np.flatnonzero(inside)
-        owner = np.repeat(np.arange(len(size)), size)[at]
+        last = sizes.firsts[np.minimum(group + 1, len(sizes.firsts) - 1)] - 1
+        chosen = sets & (group >= 0) & (size <= sizes.largest_partner(last))
+        at = np.flatnonzero(chosen[owners] & counted)
+        owner = owners[at]
         parts = sizes.parts[group[owner]].astype(np.uint64)
         # Segments are ranges of the hash, so that they are runs of the sorted set.
         segment = (shingles[at] >> np.uint64(20)) * parts >> np.uint64(32)
         run = starts_of(owner.astype(np.uint64) << np.uint64(40) | segment)
-        stop = np.append(run[1:], len(at))
+        stop = np.append(run[1:], len(at))[: len(run)]
         sums = total[at[stop - 1] + 1] - total[at[run]]
         label = mix((group[owner[run]].astype(np.uint64) << np.uint64(40)) + segment[run] + np.uint64(1))
-        keys.append(mix(sums ^ label))
-        places.append(owner[run])
+        yield sums ^ label, owner[run]
         empty = sizes.parts[group] - np.bincount(owner[run], minlength=len(size))
-        for i in chosen[empty[chosen] > sizes.spare[group[chosen]]]:
+        for i in np.flatnonzero(chosen & (empty > sizes.spare[group])):
             # So many empty segments may be all that two sets agree in: they are keys too.
             missing = np.setdiff1d(np.arange(sizes.parts[group[i]]), segment[run][owner[run] == i].astype(np.int64))
-            keys.append(mix(mix((np.uint64(group[i]) << np.uint64(40)) + missing.astype(np.uint64) + np.uint64(1))))
-            places.append(np.full(len(missing), i))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(places)
+            yield mix((np.uint64(group[i]) << np.uint64(40)) + missing.astype(np.uint64) + np.uint64(1)), np.full(len(missing), i)
 
 
 def _pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,14 +203,30 @@ def _pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, links[once]
 
 
-def _meet(width: int, percent: int, buckets: int):
+def _common_shingles(rows: DataFrame, width: int, documents: int) -> np.ndarray:
+    """Shingles of at least a share ``COMMON`` of the documents, from a bounded sample.
+
+    They decide how much is compared, not what is found.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE):
+            yield pa.RecordBatch.from_pydict({"shingle": shingle_sets(batch.column("text"), width)[0].astype(np.int64)})
+
+    sample = rows.sample(min(1.0, COMMON_SAMPLE / max(documents, 1)), seed=3)
+    least = max(3, int(COMMON * min(documents, COMMON_SAMPLE)))
+    counted = sample.mapInArrow(explode, "shingle long").groupBy("shingle").count().where(F.col("count") >= least)
+    return np.sort(np.array([r.shingle for r in counted.select("shingle").collect()], dtype=np.uint64))
+
+
+def _meet(width: int, percent: int, buckets: int, common: np.ndarray | None):
     """Keys of all sets, dealt by bucket; sets that meet within a task are linked there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
             shingles, before = shingle_sets(batch.column("text"), width)
             ids = _set_ids(shingles, before)
-            keys, places = set_keys(shingles, before, _sizes(percent))
+            keys, places = set_keys(shingles, before, _sizes(percent), common)
             first, links = _pairs(keys, ids[places])
             dealt = deal(keys[first], buckets, {"keys": keys[first].astype(np.uint32), "sets": ids[places][first]})
             yield dealt
@@ -274,12 +317,13 @@ def similar_documents(
             )
 
     measured = materialize(rows.mapInArrow(measure, "id long, size long, set long"), "shingle-sets")
-    keys = measured.agg(F.sum("size")).first()[0] or 0
+    keys, count = measured.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    common = _common_shingles(rows, width, count) if _sizes(percent).sparse else None
     buckets = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), int(keys * 1.6 * (100 - percent) / percent / KEYS_PER_BUCKET)
     )
     met = (
-        rows.mapInArrow(_meet(width, percent, buckets), "bucket int, keys binary, sets binary")
+        rows.mapInArrow(_meet(width, percent, buckets, common), "bucket int, keys binary, sets binary")
         .groupBy("bucket")
         .applyInArrow(_match, "a long, b long")
     )
