@@ -27,7 +27,7 @@ from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 SAMPLES = 2
-_SLICE = 1 << 20
+_SLICE = 2 << 20
 _LONGEST = 16
 _SPACE, _NEWLINE, _MARK = 0x20, 0x0A, 0x2581
 _ROLL = Roller(51)
@@ -70,6 +70,9 @@ class Pieces:
             self.tables.append((np.uint64(shift), held, place))
             left = np.delete(left, one)
         assert not len(left)
+        # Most strings are no pieces; a small table turns most of them away.
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[keys >> np.uint64(44)] = True
         raw = [b"" for _ in range(size)]
         for i, text in zip(ids, texts, strict=True):
             raw[i] = text.encode()
@@ -82,10 +85,12 @@ class Pieces:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Place of each piece in ``ids``, -1 where there is none."""
         found = np.full(len(keys), -1, dtype=np.int32)
+        some = np.flatnonzero(self.maybe[keys >> np.uint64(44)])
+        keys = keys[some]
         for shift, held, place in self.tables:
             slot = (keys >> shift) & np.uint64((1 << 18) - 1)
             hit = held[slot] == keys
-            found[hit] = place[slot[hit]]
+            found[some[hit]] = place[slot[hit]]
         return found
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -96,50 +101,55 @@ class Pieces:
 class Lattice:
     """Lattices of the distinct words of some texts.
 
-    Nodes are places between characters. Edge ``l`` of a node leads ``l + 1`` characters on;
+    Nodes are places between characters, numbered by the characters ``left`` up to the word's
+    end and then by word, longest first. Edge ``l`` of a node leads ``l + 1`` characters on;
     ``reach[node, l]`` is the probability of an edge up to ``l``, given that the path is at the node.
     """
 
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, counts: np.ndarray, pieces: Pieces) -> None:
-        self.first = np.cumsum(counts + 1) - counts - 1
-        nodes = int((counts + 1).sum())
-        text = np.zeros(nodes + _LONGEST, dtype=np.uint64)
-        inside = np.ones(nodes, dtype=bool)
-        inside[self.first + counts] = False
-        text[:nodes][inside] = gather(codes, starts, counts)
-        self.left = np.zeros(nodes, dtype=np.int64)
-        self.left[inside] = np.repeat(counts, counts) - gather(np.arange(int(counts.max(initial=0))), np.zeros_like(counts), counts)
-        sums = _ROLL.sums(text + _ONE)
+    def __init__(self, codes: np.ndarray, sums: np.ndarray, starts: np.ndarray, counts: np.ndarray, pieces: Pieces) -> None:
+        longest = np.argsort(-counts, kind="stable")
+        ends, sizes = (starts + counts)[longest], counts[longest]
+        most = int(sizes[0]) if len(sizes) else 0
+        # Words of at least each length, which come first in the order.
+        self.words = np.searchsorted(-sizes, -np.arange(most + 1), side="right")
+        self.base = np.cumsum(self.words) - self.words
+        nodes = int(self.words.sum())
+        self.left = np.repeat(np.arange(most + 1), self.words)
+        place = ends[np.arange(nodes) - self.base[self.left]] - self.left
+        self.codes = codes[np.minimum(place, max(len(codes) - 1, 0))]
+        self.first = np.empty(len(counts), dtype=np.int64)
+        self.first[longest] = self.base[sizes] + np.arange(len(sizes))
         log = np.full((nodes, _LONGEST), -np.inf, dtype=np.float32)
         self.ids = np.full((nodes, _LONGEST), -1, dtype=np.int32)
-        at = np.flatnonzero(inside)
-        for size in range(1, _LONGEST + 1):
-            at = at[self.left[at] >= size]
-            found = pieces.find(_ROLL.runs(sums, at, at + size))
-            hit = found >= 0
-            log[at[hit], size - 1] = pieces.log_weight[found[hit]]
-            self.ids[at[hit], size - 1] = pieces.ids[found[hit]]
+        for size in range(1, min(most, _LONGEST) + 1):
+            low = self.base[size]
+            found = pieces.find(_ROLL.runs(sums, place[low:], place[low:] + size))
+            hit = np.flatnonzero(found >= 0)
+            log[low + hit, size - 1] = pieces.log_weight[found[hit]]
+            self.ids[low + hit, size - 1] = pieces.ids[found[hit]]
             if size == 1:
-                log[at[~hit], 0] = pieces.byte_weight
-        self.codes = text
+                log[low + np.flatnonzero(found < 0), 0] = pieces.byte_weight
         # Total log-probability of the ways from each node to its word's end.
-        onward = np.full(nodes + _LONGEST, -np.inf)
-        onward[np.flatnonzero(~inside)] = 0
-        order = np.argsort(self.left, kind="stable")
-        bounds = np.searchsorted(self.left[order], np.arange(1, int(self.left.max(initial=0)) + 2))
-        steps = np.arange(1, _LONGEST + 1)
-        for r, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), 1):
-            at, reach = order[low:high], min(r, _LONGEST)
-            total = log[at, :reach] + onward[at[:, None] + steps[:reach]]
-            best = total.max(axis=1, keepdims=True)
-            share = np.exp((total - best).astype(np.float32))
-            mass = share.sum(axis=1, keepdims=True)
-            onward[at] = (best + np.log(mass))[:, 0]
-            log[at, :reach] = np.cumsum(share / mass, axis=1)
-            log[at, reach:] = 1
+        onward = np.zeros(nodes)
+        for left in range(1, most + 1):
+            low, count, steps = self.base[left], self.words[left], min(left, _LONGEST)
+            total = np.empty((steps, count))
+            for size in range(1, steps + 1):
+                after = self.base[left - size]
+                np.add(log[low : low + count, size - 1], onward[after : after + count], out=total[size - 1])
+            best = total.max(axis=0)
+            share = np.cumsum(np.exp((total - best).astype(np.float32)), axis=0)
+            onward[low : low + count] = best + np.log(share[-1])
+            log[low : low + count, :steps] = (share / share[-1]).T
+            log[low : low + count, steps:] = 1
         self.reach = log
         self.reach[:, -1] = 1
 
+    def after(self, nodes, edges):
+        """The nodes that edges lead to."""
+        left = self.left[nodes]
+        return nodes - self.base[left] + self.base[left - edges - 1]
+
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
         """A random path from each node to its word's end.
 
@@ -158,7 +168,7 @@ class Lattice:
             row = np.arange(0, reach.size, _LONGEST) + edge
             chance = reach.ravel()[row].astype(np.float64) - np.where(edge > 0, reach.ravel()[row - 1], 0)
             steps.append((active, here, edge, np.log(np.maximum(chance, 1e-12))))
-            at[active] += edge + 1
+            at[active] = self.after(here, edge)
             length[active] += 1
             active = active[self.left[at[active]] > 0]
         before = np.cumsum(length) - length
@@ -196,6 +206,15 @@ def _highest(log_mass: float, bound: float, noise: float) -> float:
     return float(log_mass - np.log(np.exp(log_mass - bound) - np.log(noise)))
 
 
+def _mixed(x: int) -> int:
+    """``mix`` for a single number."""
+    every = (1 << 64) - 1
+    x &= every
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & every
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & every
+    return x ^ x >> 31
+
+
 class _Search:
     """Regions of one text's lattice that no sample has opened yet.
 
@@ -208,7 +227,7 @@ class _Search:
 
     def noise(self) -> float:
         self.drawn += 1
-        return float(_uniform(mix(np.array([self.seed ^ (self.drawn * 0xD1B54A32D192ED03 & (1 << 64) - 1)], dtype=np.uint64)))[0])
+        return ((_mixed(self.seed ^ self.drawn * 0xD1B54A32D192ED03) >> 11) + 0.5) / (1 << 53)
 
     def add(self, which: int, low: int, high: int, log_mass: float, bound: float, used: tuple[int, ...] = ()) -> None:
         if low < high and log_mass > -1e9:
@@ -268,9 +287,10 @@ def sample_texts(column: pa.Array, seeds: np.ndarray, count: int, pieces: Pieces
     cut[edges] = True
     starts = np.flatnonzero(cut[:-1])
     sizes = np.diff(np.append(starts, len(codes)))
-    keys = _ROLL.runs(_ROLL.sums(codes + _ONE), starts, starts + sizes)
+    sums = _ROLL.sums(codes + _ONE)
+    keys = _ROLL.runs(sums, starts, starts + sizes)
     _, one, word = np.unique(keys, return_index=True, return_inverse=True)
-    lattice = Lattice(codes, starts[one], sizes[one], pieces)
+    lattice = Lattice(codes, sums, starts[one], sizes[one], pieces)
     nodes = lattice.first[word]
     upto = np.searchsorted(starts, edges)
     text_of = np.repeat(np.arange(len(texts)), np.diff(upto))
@@ -290,9 +310,9 @@ def sample_texts(column: pa.Array, seeds: np.ndarray, count: int, pieces: Pieces
             if sample:
                 which, step, edge, _ = opened[i]
                 path, taken, _ = searches[i].paths[which]
-                after = int(path[step]) + edge + 1
+                after = int(lattice.after(path[step], edge))
                 # The step's word: words of the path end where no characters are left.
-                done = int((lattice.left[path[:step] + taken[:step] + 1] == 0).sum())
+                done = int((lattice.left[path[:step]] == taken[:step] + 1).sum())
                 begin[i] = upto[i] + done
                 origin[begin[i]] = after
                 head[i] = (np.append(path[:step], path[step]), np.append(taken[:step], edge))
