@@ -27,7 +27,7 @@ from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 SAMPLES = 2
-_SLICE = 2 << 20
+_SLICE = 3 << 19
 _LONGEST = 16
 _SPACE, _NEWLINE, _MARK = 0x20, 0x0A, 0x2581
 _ROLL = Roller(51)
@@ -162,11 +162,13 @@ class Lattice:
         while len(active):
             here = at[active]
             noise = mix(seeds[active] + self.left[here].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            reach = self.reach[here]
-            edge = np.count_nonzero(reach <= _uniform(noise).astype(np.float32)[:, None], axis=1)
+            reach = self.reach.take(here, axis=0)
+            # Sixteen truth values are two 64-bit numbers, whose bits are quick to count.
+            below = (reach <= _uniform(noise).astype(np.float32)[:, None]).view(np.uint64)
+            edge = np.bitwise_count(below).sum(axis=1, dtype=np.int64)
             edge = np.minimum(edge, np.minimum(self.left[here], _LONGEST) - 1)
             row = np.arange(0, reach.size, _LONGEST) + edge
-            chance = reach.ravel()[row].astype(np.float64) - np.where(edge > 0, reach.ravel()[row - 1], 0)
+            chance = reach.ravel().take(row).astype(np.float64) - np.where(edge > 0, reach.ravel().take(row - 1), 0)
             steps.append((active, here, edge, np.log(np.maximum(chance, 1e-12))))
             at[active] = self.after(here, edge)
             length[active] += 1
@@ -185,7 +187,7 @@ class Lattice:
 
     def spell(self, path: np.ndarray, edges: np.ndarray, pieces: Pieces) -> np.ndarray:
         """Piece ids along a path, with byte pieces for unknown characters."""
-        ids = self.ids[path, edges]
+        ids = self.ids.ravel().take(path * _LONGEST + edges)
         unknown = np.flatnonzero(ids < 0)
         if not len(unknown):
             return ids
