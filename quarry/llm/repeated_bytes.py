@@ -52,12 +52,13 @@ class _Parse:
                 lowest = sliding(grams, length - gram + 1)
                 first = np.flatnonzero(np.concatenate([[True], (lowest[at[1:]] != lowest[at[:-1]]) | (np.diff(at) > 1)]))
                 start, last = at[first], at[np.append(first[1:], len(at)) - 1]
-                parts.append((start + base, last + base, lowest[start], mix(_ROLL.runs(sums, start, last + length) ^ _PHRASE)))
+                parts.append((start + base, last + base, mix(lowest[start]), mix(_ROLL.runs(sums, start, last + length) ^ _PHRASE)))
+                # Lowest hashes are small numbers: mixing spreads them over all buckets.
                 # A trigger is a gram that is the lowest of some string; equal ones all count.
                 lowest = np.where(fits[: len(lowest)], lowest, np.uint64(0))
                 pad = np.zeros(length - gram, dtype=np.uint64)
                 reach = sliding(np.concatenate([pad, lowest, pad]), length - gram + 1, np.maximum)
-                triggers.append(grams[reach[: len(grams)] == grams])
+                triggers.append(mix(grams[reach[: len(grams)] == grams]))
             base += len(data)
         self.size = base
         none = np.zeros(0, np.uint64)
