@@ -67,7 +67,8 @@ class _Words:
             return np.zeros(0, np.uint64)
         places = np.arange(len(self.hashes) - half + 1)
         low = sliding(_RUN.runs(self.sums, places, places + half), self.length - half + 1)
-        return low[self.at]
+        # Lowest hashes are small numbers: mixing spreads them over all buckets.
+        return mix(low[self.at])
 
 
 def _code(keys: np.ndarray, buckets: int) -> np.ndarray:
