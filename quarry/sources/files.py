@@ -10,7 +10,9 @@ Unlike Spark's file readers, the listing here includes names starting with
 
 from __future__ import annotations
 
+import codecs
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -25,15 +27,39 @@ from quarry.session import ship_package
 CHUNK = 8 * 1024 * 1024
 ENTRY_SCHEMA = "path string, is_dir boolean, length long"
 MANIFEST_SCHEMA = "path string, rel_path string, name string, length long"
+# What one task handles: so many bytes of file content, or so many files or folders.
+TASK_BYTES = 256 * 1024 * 1024
+TASK_ENTRIES = 100
 
 
 def filesystem(path: str):
-    """(pyarrow FileSystem, path inside it) for a local path or a URI."""
+    """(pyarrow FileSystem, path inside it) for a local path or a URI.
+
+    Only scheme and authority are read as a URI. The rest is a plain path, in which
+    spaces, ``%``, ``+`` and any other character stand for themselves.
+    """
     from pyarrow import fs as pafs
 
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    uri = re.match(r"(?s)([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)\Z", path)
+    if uri is None:
+        return pafs.LocalFileSystem(), path
+    scheme, authority, inner = uri.groups()
+    if scheme == "file":
+        return pafs.LocalFileSystem(), inner
+    found, base = pafs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    return found, base.rstrip("/") + inner
+
+
+def spread_files(files: DataFrame, *keys: str, length: str | None = None) -> DataFrame:
+    """Deal rows that stand for files or folders out to tasks, together by ``keys``.
+
+    The number of tasks follows the bytes of the files, in column ``length``, and the number of
+    rows. Spark itself would size tasks by the bytes of the path strings. An explicit
+    number also keeps adaptive execution from merging the tasks again.
+    """
+    total = F.sum(length) if length else F.lit(0)
+    rows, size = files.agg(F.count(F.lit(1)), F.coalesce(total, F.lit(0))).first()
+    return files.repartition(max(1, -(-rows // TASK_ENTRIES), -(-size // TASK_BYTES)), *keys)
 
 
 def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,23 +101,21 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_manifest(entries, folder).select("path", "name", "length")
 
 
-def file_manifest(spark: SparkSession, root: str, max_depth: int = 256) -> DataFrame:
-    """Every file under ``root``: ``path``, ``rel_path``, ``name``, ``length``.
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, however deep: ``path``, ``rel_path``, ``name``, ``length``.
 
-    The tree is listed one level at a time; each level's folders are spread over
-    tasks and listed in parallel, and each level's entries are written to the
-    shared folder so the next level starts from stored rows.
+    The tree is listed one level at a time until a level has no folders. Each level's
+    folders are spread over tasks and listed in parallel, and its entries are written to
+    the shared folder so the next level starts from stored rows.
     """
     root = root.rstrip("/")
     level = spark.createDataFrame([(root,)], "dir string")
     found: DataFrame | None = None
-    for _ in range(max_depth):
-        entries = materialize(list_entries(spark, level.repartition("dir")), "listing-level")
+    while not level.isEmpty():
+        entries = materialize(list_entries(spark, spread_files(level, "dir")), "listing-level")
         files = entries.where(~F.col("is_dir"))
         found = files if found is None else found.unionByName(files)
         level = entries.where(F.col("is_dir")).select(F.col("path").alias("dir"))
-        if level.limit(1).count() == 0:
-            break
     return _as_manifest(found, root)
 
 
@@ -101,23 +125,15 @@ def file_manifest(spark: SparkSession, root: str, max_depth: int = 256) -> DataF
 REPORT_SCHEMA = "rel_path string, status string, bytes long"
 
 
-def _attempt() -> int:
-    from pyspark import TaskContext
-
-    ctx = TaskContext.get()
-    return ctx.attemptNumber() if ctx is not None else 0
-
-
-def _copy_files(src_root: str, dst_root: str, ignore_failures: bool, run_id: str):
+def _copy_files(src_root: str, dst_root: str, ignore_failures: bool, staging: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        attempt = _attempt()
         for batch in batches:
             statuses, sizes = [], []
             for rel in batch["rel_path"]:
                 try:
-                    sizes.append(copy_one(f"{src_root}/{rel}", f"{dst_root}/{rel}", run_id, attempt))
+                    sizes.append(copy_one(f"{src_root}/{rel}", f"{dst_root}/{rel}", staging))
                     statuses.append("copied")
-                except (OSError, FileNotFoundError):
+                except (OSError, ValueError):
                     if not ignore_failures:
                         raise
                     statuses.append("failed")
@@ -127,34 +143,37 @@ def _copy_files(src_root: str, dst_root: str, ignore_failures: bool, run_id: str
     return run
 
 
-def _temp_name(target: str, run_id: str, attempt: int) -> str:
-    parent, name = target.rsplit("/", 1)
-    return f"{parent}/.{name}.{run_id}.{attempt}.tmp"
+def staging_folder(target_root: str) -> str:
+    """A new folder beside ``target_root``, on the same file system, for unfinished files."""
+    return f"{target_root.rstrip('/')}.partial-{uuid.uuid4().hex[:12]}"
 
 
-def write_through_temp(dfs, target: str, run_id: str, attempt: int, chunks) -> int:
-    """Write ``chunks`` to a temporary file next to ``target`` and rename it over
-    ``target``. Temporary files that earlier attempts of the same run left
-    behind are removed first, so a retried task leaves no partial file."""
+def remove_staging(staging: str) -> None:
+    """Remove a folder from ``staging_folder`` with what attempts that died left in it."""
     from pyarrow import fs as pafs
 
-    dfs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-    for earlier in range(attempt):
-        stale = _temp_name(target, run_id, earlier)
-        if dfs.get_file_info(stale).type == pafs.FileType.File:
-            dfs.delete_file(stale)
-    tmp = _temp_name(target, run_id, attempt)
+    fsys, inner = filesystem(staging)
+    if fsys.get_file_info(inner).type == pafs.FileType.Directory:
+        fsys.delete_dir(inner)
+
+
+def write_through_staging(target: str, staging: str, chunks) -> int:
+    """Write ``chunks`` to a new file in ``staging`` and rename it over ``target``.
+
+    Every attempt has a file of its own, so a retry or a speculative copy never touches what
+    another attempt is writing, and the target tree holds complete files only.
+    """
+    dfs, final = filesystem(target)
+    _, folder = filesystem(staging)
+    dfs.create_dir(folder, recursive=True)
+    dfs.create_dir(final.rsplit("/", 1)[0], recursive=True)
+    partial = f"{folder}/{uuid.uuid4().hex}"
     written = 0
-    try:
-        with dfs.open_output_stream(tmp) as writer:
-            for chunk in chunks:
-                writer.write(chunk)
-                written += len(chunk)
-    except BaseException:
-        if dfs.get_file_info(tmp).type == pafs.FileType.File:
-            dfs.delete_file(tmp)  # this attempt's own temporary file
-        raise
-    dfs.move(tmp, target)
+    with dfs.open_output_stream(partial) as writer:
+        for chunk in chunks:
+            writer.write(chunk)
+            written += len(chunk)
+    dfs.move(partial, final)
     return written
 
 
@@ -167,14 +186,12 @@ def _chunks(fsys, path: str):
             yield chunk
 
 
-def copy_one(src: str, dst: str, run_id: str = "copy", attempt: int = 0) -> int:
-    """Copy one file in chunks through a temporary name, then rename over ``dst``
-    (an existing ``dst`` is replaced)."""
+def copy_one(src: str, dst: str, staging: str) -> int:
+    """Copy one file in chunks by way of ``staging`` (an existing ``dst`` is replaced)."""
     sfs, spath = filesystem(src)
-    dfs, dpath = filesystem(dst)
     if sfs.get_file_info(spath).type.name != "File":
         raise FileNotFoundError(src)
-    return write_through_temp(dfs, dpath, run_id, attempt, _chunks(sfs, spath))
+    return write_through_staging(dst, staging, _chunks(sfs, spath))
 
 
 def distributed_copy(
@@ -183,16 +200,29 @@ def distributed_copy(
     """Copy every listed file (``rel_path``) from ``src_root`` to ``dst_root`` in
     ``tasks`` parallel tasks; returns the report (rel_path, status, bytes).
 
-    The report is written once to the shared folder and read back, so using it
+    If the listing has a ``length``, the tasks get equal shares of the bytes. The
+    report is written once to the shared folder and read back, so using it
     never copies again. With ``ignore_failures`` off any failure fails the job.
     """
     spark = manifest.sparkSession
     ship_package(spark)
     src_root, dst_root = src_root.rstrip("/"), dst_root.rstrip("/")
-    work = manifest.select("rel_path").repartition(tasks, "rel_path")
-    run_id = uuid.uuid4().hex[:12]
-    report = work.mapInPandas(_copy_files(src_root, dst_root, ignore_failures, run_id), REPORT_SCHEMA)
-    return materialize(report, "copy-report")
+    if "length" in manifest.columns:
+        size = F.coalesce(F.col("length"), F.lit(0)) + 1
+        upto = running_total_within_groups(
+            manifest.select("rel_path", "length").withColumn("tree", F.lit(0)), ["tree"], ["rel_path"], size, "upto"
+        )
+        total = manifest.agg(F.sum(size)).first()[0] or 1
+        share = F.floor((F.col("upto") - 1) * tasks / total)
+        work = upto.repartitionByRange(tasks, share).select("rel_path")
+    else:
+        work = manifest.select("rel_path").repartition(tasks, "rel_path")
+    staging = staging_folder(dst_root)
+    report = materialize(
+        work.mapInPandas(_copy_files(src_root, dst_root, ignore_failures, staging), REPORT_SCHEMA), "copy-report"
+    )
+    remove_staging(staging)
+    return report
 
 
 # ---------------------------------------------------------------------------
@@ -201,20 +231,19 @@ def distributed_copy(
 MERGE_PART_BYTES = 128 * 1024 * 1024
 
 
-def _merge_parts(out_root: str, run_id: str):
+def _merge_parts(out_root: str, staging: str):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_name_key", kind="stable")
         folder, part = group["folder"].iloc[0], int(group["part"].iloc[0])
         digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
         target = f"{out_root}/{digest}/part-{part:05d}"
-        dfs, dpath = filesystem(target)
 
         def chunks():
             for path in group["path"]:
                 sfs, spath = filesystem(path)
                 yield from _chunks(sfs, spath)
 
-        written = write_through_temp(dfs, dpath, run_id, _attempt(), chunks())
+        written = write_through_staging(target, staging, chunks())
         return pd.DataFrame({"folder": [folder], "part": [part], "part_path": [target],
                              "file_count": [len(group)], "bytes": [written]})
     return run
@@ -242,11 +271,13 @@ def merge_small_files(
     # spread over tasks by the skew-safe running total.
     upto = running_total_within_groups(picked, ["folder"], ["_name_key"], F.col("length"), "_upto")
     parted = upto.withColumn("part", F.floor((F.col("_upto") - F.col("length")) / part_bytes).cast("int")).drop("_upto")
-    parts = parted.groupBy("folder", "part").applyInPandas(
-        _merge_parts(out_root.rstrip("/"), uuid.uuid4().hex[:12]),
+    staging = staging_folder(out_root)
+    parts = spread_files(parted, "folder", "part", length="length").groupBy("folder", "part").applyInPandas(
+        _merge_parts(out_root.rstrip("/"), staging),
         "folder string, part int, part_path string, file_count long, bytes long",
     )
     parts = materialize(parts, "merge-parts")
+    remove_staging(staging)
     return parts.groupBy("folder").agg(
         F.sum("file_count").alias("file_count"),
         F.sum("bytes").alias("bytes"),
@@ -283,12 +314,8 @@ def _digest_files(root: str):
             for rel in batch["rel_path"]:
                 fsys, p = filesystem(f"{root}/{rel}")
                 h = hashlib.sha256()
-                with fsys.open_input_stream(p) as reader:
-                    while True:
-                        chunk = reader.read(CHUNK)
-                        if not chunk:
-                            break
-                        h.update(chunk)
+                for chunk in _chunks(fsys, p):
+                    h.update(chunk)
                 digests.append(h.hexdigest())
             yield batch.assign(digest=digests)
     return run
@@ -297,7 +324,7 @@ def _digest_files(root: str):
 def tree_digests(manifest: DataFrame, root: str) -> DataFrame:
     """``rel_path``, ``length``, ``digest`` (SHA-256 of the bytes) of every listed file."""
     ship_package(manifest.sparkSession)
-    return manifest.select("rel_path", "length").mapInPandas(
+    return spread_files(manifest.select("rel_path", "length"), "rel_path", length="length").mapInPandas(
         _digest_files(root.rstrip("/")), "rel_path string, length long, digest string"
     )
 
@@ -323,42 +350,52 @@ def compare_trees(spark: SparkSession, src_root: str, dst_root: str) -> DataFram
 
 
 def _is_hidden_rel(rel_path):
-    """True when a file or one of its folders starts with '_' or '.' (Spark's
-    file readers skip those)."""
-    return F.exists(F.split(rel_path, "/"), lambda part: part.startswith("_") | part.startswith("."))
+    """True for files that Spark's file readers skip, by their own name or a folder's:
+    names that start with '.', or with '_' and hold no '=', or end in '._COPYING_'.
+    Folders named '_metadata...' or '_common_metadata...' are read nevertheless."""
+    def skipped(part):
+        return part.startswith(".") | (part.startswith("_") & ~part.contains("=")) | part.endswith("._COPYING_")
 
+    def skipped_folder(part):
+        return skipped(part) & ~(part.startswith("_metadata") | part.startswith("_common_metadata"))
 
-def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines of each file in ``path``, split at LF, CR or CRLF like Spark's text reader."""
-    import re
+    parts = F.split(rel_path, "/")
+    return F.exists(F.slice(parts, 1, F.size(parts) - 1), skipped_folder) | skipped(F.element_at(parts, -1))
 
-    terminator = re.compile(r"\r\n|\r|\n")
+
+def split_lines(chunks: Iterator[bytes]) -> Iterator[list[str]]:
+    """Lines of a UTF-8 file, split at LF, CR or CRLF like Spark's text reader, chunk by chunk."""
+    decoder, rest = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for chunk in chunks:
+        text = rest + decoder.decode(chunk)
+        # A CR at the end may be the first half of a CRLF.
+        held = "\r" if text.endswith("\r") else ""
+        *lines, rest = re.split(r"\r\n|\r|\n", text[: len(text) - len(held)])
+        rest += held
+        yield lines
+    *lines, rest = re.split(r"\r\n|\r|\n", rest + decoder.decode(b"", final=True))
+    yield [*lines, rest] if rest else lines
+
+
+def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        paths, lines = [], []
         for path in batch["path"]:
-            fsys, inner = filesystem(path)
-            with fsys.open_input_stream(inner) as reader:
-                text = reader.read().decode("utf-8", errors="replace")
-            parts = terminator.split(text)
-            if parts and parts[-1] == "":
-                parts.pop()
-            paths.extend([path] * len(parts))
-            lines.extend(parts)
-        yield pd.DataFrame({"path": paths, "line": lines})
+            for lines in split_lines(_chunks(*filesystem(path))):
+                yield pd.DataFrame({"path": [path] * len(lines), "line": lines}, dtype=object)
 
 
 def text_tree(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``line`` for every line of every file under ``root``.
 
     Visible files are read by Spark's splittable text reader; files that it
-    skips (a name or folder starting with '_' or '.') are found by the full
+    skips are found by the full
     listing and read by executor tasks instead, so no file is left out.
     """
     from quarry.sources.text import text_scan
 
     root = root.rstrip("/")
     visible = text_scan(spark, root, recursive=True)
-    hidden = file_manifest(spark, root).where(_is_hidden_rel(F.col("rel_path"))).select("path")
+    hidden = file_manifest(spark, root).where(_is_hidden_rel(F.col("rel_path")))
     ship_package(spark)
-    hidden_lines = hidden.repartition("path").mapInPandas(_read_lines, "path string, line string")
+    hidden_lines = spread_files(hidden, "path", length="length").select("path").mapInPandas(_read_lines, "path string, line string")
     return visible.unionByName(hidden_lines)
