@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits only.
-INT_PATTERN = "^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits only. (\z ends the text; $ would allow a line break.)
+INT_PATTERN = "^[+-]?[0-9]+\\z"
 # An optional sign, digits, an optional fraction and an optional exponent.
-DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
 
 
 def fields_without_trailing_empties(line: Column, sep: str) -> Column:

@@ -1,8 +1,7 @@
 """Plain-text input and output.
 
-``text_sink`` writes ``key<TAB>value`` lines (the key alone when the value is
-null) with Spark's text writer, which adds no header, quoting or escaping; the
-target folder must not exist yet.
+Jobs write ``key<TAB>value`` lines (the key alone when the value is null) with
+Spark's text writer, which adds no header, quoting or escaping.
 """
 
 from __future__ import annotations
@@ -40,15 +39,6 @@ def key_value_line(key: Column, value: Column) -> Column:
     )
 
 
-def text_sink(lines: DataFrame, path: str, line_col: str = "line", partition_by: str | None = None) -> str:
-    """Write one text line per row into ``path``, failing if it already exists."""
-    writer = lines.select(line_col, *([partition_by] if partition_by else [])).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.text(path)
-    return path
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read back the lines written by ``text_sink`` as ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Lines of text that a job wrote, as ``line``. Only LF ends a line: a CR is part of its text."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

@@ -13,6 +13,7 @@ from quarry.functions import (
     utf16_length,
     whitespace_tokens,
 )
+from quarry.functions import parse
 from quarry.functions.parse import fields_without_trailing_empties
 
 
@@ -98,3 +99,9 @@ def test_java_hash_of_non_bmp_and_empty(spark):
 
 def test_base_name(spark):
     assert one_col(spark, ["/a/b/c.txt", "c", "/x/"], base_name) == ["c.txt", "c", ""]
+
+
+def test_numbers_before_a_line_break_are_rejected(spark):
+    df = spark.createDataFrame([("20\r",), ("87.5\r",), ("5\n",), ("20",)], "f string")
+    got = df.select(parse.parse_int32(F.col("f")), parse.parse_int64(F.col("f")), parse.parse_decimal(F.col("f"))).collect()
+    assert [tuple(r) for r in got] == [(None, None, None)] * 3 + [(20, 20, 20.0)]

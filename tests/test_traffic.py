@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from quarry.session import new_output_dir
 from quarry.operators import traffic as TR
 
 
@@ -101,3 +102,13 @@ def test_ranking_text_is_written_in_rank_order(spark, tmp_path):
     lines = [line for f in parts for line in open(os.path.join(path, f)).read().splitlines()]
     want = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert lines == [f"{p}\t{u}" for p, u in want]
+
+
+def test_a_phone_with_a_carriage_return_survives_the_summary(spark):
+    from quarry.operators import traffic as TR
+    from quarry.sources.text import read_lines
+
+    path = new_output_dir(spark, "summary")
+    spark.createDataFrame([("13\r5\t1\t2\t3\t4",)], "value string").write.text(path)
+    rows = TR.parse_summary_lines(read_lines(spark, path)).collect()
+    assert len(rows) == 1 and rows[0][0] == "13\r5" and None not in tuple(rows[0])
