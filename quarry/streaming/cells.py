@@ -45,7 +45,7 @@ class StreamedCellTable:
 
     def merge_batch(self, changes: DataFrame, families: DataFrame, batch_id: int) -> None:
         """Validate one micro-batch and store its state delta (replacing any earlier attempt)."""
-        checked = C.validate_changes(C.dedupe_changes(changes), families).persist()
+        checked = C.validate_changes(changes, families).persist()
         try:
             self.rejects.write(checked.where(F.col("reason").isNotNull()).select("change_id", "reason"), batch_id)
             valid = checked.where(F.col("reason").isNull()).drop("reason")

@@ -70,17 +70,29 @@ class BatchLog:
         """All rows written so far (with ``batch_id``); with ``before``, only those
         of earlier batches. A log that has no batch yet reads as empty."""
         full = f"{schema}, {BATCH} bigint"
-        try:
-            rows = spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], full)
-        if before is not None:
-            rows = rows.where(F.col(BATCH) < before)
         snap = self._newest_snapshot(before) if self.compact is not None else None
+        if before is None or snap is None:
+            rows = self._batches(spark, full, [self.path])
+            rows = rows if before is None else rows.where(F.col(BATCH) < before)
+            rows = rows if snap is None else rows.where(F.col(BATCH) > snap)
+        else:
+            # Batch ids have no gaps, so the folders after the snapshot are known by name.
+            rows = self._batches(spark, full, [f"{self.path}/{BATCH}={i}" for i in range(snap + 1, before)])
         if snap is None:
             return rows
         base = spark.read.schema(schema).parquet(f"{self.path}/_snapshots/upto={snap}")
-        return rows.where(F.col(BATCH) > snap).unionByName(base.withColumn(BATCH, F.lit(snap).cast("bigint")))
+        return rows.unionByName(base.withColumn(BATCH, F.lit(snap).cast("bigint")))
+
+    def _batches(self, spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
+        """Rows of some batch folders; only a log that doesn't exist yet counts as empty."""
+        if not paths:
+            return spark.createDataFrame([], schema)
+        try:
+            return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        except AnalysisException as error:
+            if paths != [self.path] or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
 
     def latest(self, spark: SparkSession, key: Sequence[str], schema: str, before: int | None = None) -> DataFrame:
         """The rows of each key from the latest batch that wrote the key (before

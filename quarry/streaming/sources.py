@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -15,15 +14,6 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of every Parquet file landing in ``path``; with ``max_files_per_trigger``
-    a micro-batch takes at most that many new files."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of every text file landing in ``path`` as ``line``."""
     reader = spark.readStream

@@ -2,6 +2,7 @@
 
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as C
@@ -113,13 +114,12 @@ def test_text_file_stream_word_totals(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
     # A small made-up text with CRLF endings and no final newline.
-    text = "hello world\r\nhello flink\r\nhello spark\r\nhello scala\r\nhow are you\r\nfine thank you\r\nand you"
-    (folder / "hello.txt").write_bytes(text.encode())
+    text = "red kite\r\nred fox runs\r\n\r\nfox and kite and fox"
+    (folder / "animals.txt").write_bytes(text.encode())
     out, ckpt = new_output_dir(spark, "out"), new_output_dir(spark, "ckpt")
     run(SW.start_word_totals(text_stream(spark, str(folder)), out, ckpt))
     totals = {r["word"]: r["count"] for r in SW.read_word_totals(spark, out).collect()}
-    assert len(totals) == 11 and sum(totals.values()) == 16
-    assert totals["hello"] == 4 and totals["you"] == 3
+    assert totals == {"red": 2, "kite": 2, "fox": 3, "runs": 1, "": 1, "and": 2}
 
 
 def test_snapshots_start_later_reads(spark):
@@ -137,3 +137,19 @@ def test_snapshots_start_later_reads(spark):
     assert before3 == [("a", 2), ("b", 1), ("c", 1)]
     before2 = sorted(tuple(r) for r in log.latest(spark, ["k"], "k string, v bigint", before=2).collect())
     assert before2 == [("a", 2), ("b", 1)]
+
+
+def test_reads_after_a_snapshot_open_no_older_batch(spark):
+    from pyspark.errors import AnalysisException
+
+    from quarry.streaming.sinks import latest_log
+
+    path = new_output_dir(spark, "log")
+    log = latest_log(path, ["k"], snapshot_every=2)
+    for batch_id in range(5):
+        log.write(spark.createDataFrame([("a", batch_id)], "k string, v bigint"), batch_id)
+    files = log.read(spark, "k string, v bigint", before=4).inputFiles()
+    assert {f.split("/log-")[1].split("/", 1)[1].rsplit("/", 1)[0] for f in files} == {"batch_id=3", "_snapshots/upto=2"}
+    assert latest_log(new_output_dir(spark, "none"), ["k"]).read(spark, "k string, v bigint").count() == 0
+    with pytest.raises(AnalysisException):
+        log.read(spark, "k nonsense", before=None)
