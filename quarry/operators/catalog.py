@@ -118,18 +118,15 @@ class CellTables:
         self.spark.sql(f"DROP TABLE {self.ident(table_name)}")
 
     # -- data -------------------------------------------------------------
-    def write_cells(self, table_name: str, cells: DataFrame, undeclared: str = "fail") -> None:
+    def write_cells(self, table_name: str, cells: DataFrame) -> None:
         """Append cells (any table_name column is ignored) to a table.
 
         Cells of a family the table does not declare make the write fail, as a
-        put to an undeclared family does; with ``undeclared="skip"`` they are
-        left out instead (for loading stored cells that predate the schema).
+        put to an undeclared family does.
         """
         declared = list(self.describe(table_name))
         outside = ~F.col("family").isin(declared) if declared else F.lit(True)
-        if undeclared == "skip":
-            cells = cells.where(~outside)
-        elif cells.where(outside).limit(1).count():
+        if cells.where(outside).limit(1).count():
             raise AnalysisException(f"cells of undeclared families for {table_name}")
         cells.select("rowkey", "qualifier", "value", "version", "family").write.insertInto(
             self.ident(table_name).replace("`", "")

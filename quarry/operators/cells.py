@@ -175,11 +175,10 @@ def validate_changes(mutations: DataFrame, families: DataFrame) -> DataFrame:
     Rules in order: ``unknown_op`` (op must be exactly put, delete_cell or
     delete_row), ``undeclared_table``, ``undeclared_family`` (put and
     delete_cell), ``missing_qualifier`` (put and delete_cell),
-    ``missing_value`` (put). The declared-families table is schema metadata
-    (tables times families), so it is broadcast.
+    ``missing_value`` (put).
     """
-    fams = F.broadcast(families.select("table_name", "family").distinct().withColumn("_fam_ok", F.lit(True)))
-    tabs = F.broadcast(declared_tables(families).withColumn("_tab_ok", F.lit(True)))
+    fams = families.select("table_name", "family").distinct().withColumn("_fam_ok", F.lit(True))
+    tabs = declared_tables(families).withColumn("_tab_ok", F.lit(True))
     joined = mutations.join(tabs, "table_name", "left").join(fams, ["table_name", "family"], "left")
     op = F.col("op")
     cell_op = op.isin("put", "delete_cell")
@@ -195,12 +194,13 @@ def validate_changes(mutations: DataFrame, families: DataFrame) -> DataFrame:
 
 def change_rejects(mutations: DataFrame, families: DataFrame) -> DataFrame:
     """``change_id``, ``reason`` of every change that cannot be applied."""
-    checked = validate_changes(dedupe_changes(mutations), families)
-    return checked.where(F.col("reason").isNotNull()).select("change_id", "reason")
+    checked = validate_changes(mutations, families)
+    return dedupe_changes(checked.where(F.col("reason").isNotNull())).select("change_id", "reason")
 
 
 def valid_changes(mutations: DataFrame, families: DataFrame) -> DataFrame:
-    checked = validate_changes(dedupe_changes(mutations), families)
+    """The changes that can be applied. Redelivered copies stay: what follows takes maxima."""
+    checked = validate_changes(mutations, families)
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 

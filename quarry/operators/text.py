@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import utf16_length
+from quarry.functions.parse import evaluate_once
 from quarry.functions.text import base_name, space_tokens, split_text_lines, whitespace_tokens
 
 
@@ -77,6 +78,24 @@ def term_frequency(file_lines: DataFrame, file_col: str = "file", line_col: str
     )
 
 
+def document_term_frequency(documents: DataFrame, file_col: str = "file", text_col: str = "text") -> DataFrame:
+    """``file``, ``word``, ``tf`` for whole texts with one row per file.
+
+    All words of a file are in its row, so they are counted there: equal words are neighbours
+    in the sorted tokens. Nothing is shuffled.
+    """
+    lines = split_text_lines(F.coalesce(F.col(text_col), F.lit("")))
+    tokens = F.array_sort(F.flatten(F.transform(lines, whitespace_tokens)))
+    starts = F.expr("filter(sequence(0, size(tokens) - 1), i -> i = 0 or tokens[i] <> tokens[i - 1])")
+    counts = F.expr(
+        "transform(starts, (s, i) -> struct(tokens[s] as word, "
+        "cast(coalesce(get(starts, i + 1), size(tokens)) - s as bigint) as tf))"
+    )
+    sorted_tokens = evaluate_once(documents, [F.col(file_col).alias("file")], tokens, "tokens").where("size(tokens) > 0")
+    runs = evaluate_once(sorted_tokens, ["file", "tokens"], starts, "starts")
+    return runs.select("file", F.inline(counts))
+
+
 def term_lookup(file_lines: DataFrame, words: Sequence[str], file_col: str = "file", line_col: str = "line") -> DataFrame:
     """``word``, ``file``, ``tf`` for the query ``words`` only.
 

@@ -152,9 +152,16 @@ def _create_declared(tables: CellTables, declared: dict[str, dict[str, int]]) ->
         tables.create_table(table_name, fams)
 
 
+# Name of the folders with cells that a table could not take.
+REJECTED_CELLS = "cell-rejects"
+
+
 def _load(tables: CellTables, cells: DataFrame, table_name: str) -> None:
-    """Load a table's stored cells; cells of undeclared families are left out."""
-    tables.write_cells(table_name, cells.where(F.col("table_name") == table_name), undeclared="skip")
+    """Load a table's stored cells; cells of undeclared families are written aside with the reason."""
+    own = cells.where(F.col("table_name") == table_name)
+    undeclared = ~F.col("family").isin(list(tables.describe(table_name)))
+    write_rejects(own.where(undeclared).withColumn("reason", F.lit("undeclared_family")), REJECTED_CELLS)
+    tables.write_cells(table_name, own.where(~undeclared))
 
 
 def table_lifecycle(spark: SparkSession, data_dir: str, drop: str = "sandbox:tmp") -> DataFrame:

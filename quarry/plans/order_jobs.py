@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import orders as O
 from quarry.operators.ranking import top_n_per_group
 from quarry.plans.common import materialize, output_dir, write_rejects
-from quarry.sources.tables import read_table, spread
+from quarry.sources.tables import read_table
 
 LOG = "order_log"
 
@@ -57,7 +57,7 @@ def order_top3_job(spark: SparkSession, data_dir: str, output: str | None = None
 def lineitem_top3_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three lines per order on ``lineitem`` (order_<orderkey>, goods_<partkey>,
     extended price), ties by goods id, with the three-way order hash bucket."""
-    items = spread(read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey", "l_extendedprice")).where(
+    items = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey", "l_extendedprice").where(
         F.col("l_partkey").isNotNull() & F.col("l_extendedprice").isNotNull()
     )
     lines = items.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import text as T
 from quarry.operators.ranking import top_n_per_group
 from quarry.plans.common import materialize, output_dir, write_routed_text, write_sorted_text
-from quarry.sources.tables import read_table, spread
+from quarry.sources.tables import read_table
 
 CORPUS = "corpus_lines"
 
@@ -128,17 +128,15 @@ def index_term_lookup(spark: SparkSession, data_dir: str, words: list[str] | Non
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over ``documents``, each text split into lines first."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return T.word_count(T.document_lines(docs))
 
 
 def documents_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted index over ``documents``; each document is the file ``file_<doc_id>``."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    # Count per numeric id (a cheaper grouping key), then name the files.
-    tf = T.term_frequency(T.document_lines(docs).withColumnRenamed("doc_id", "file"))
-    named = tf.withColumn("file", F.concat(F.lit("file_"), F.col("file").cast("string")))
-    return T.inverted_index(named)
+    docs = read_table(spark, data_dir, "documents")
+    named = docs.select(F.concat(F.lit("file_"), F.col("doc_id").cast("string")).alias("file"), "text")
+    return T.inverted_index(T.document_term_frequency(named))
 
 
 # The same results stated in SQL (DuckDB dialect), used by the tests as an independent

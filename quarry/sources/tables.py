@@ -12,17 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy row work at least ``min_partitions`` tasks.
-
-    A scan has one task per file split, and a small file with few row groups
-    (for example a table of long documents) yields fewer tasks than there are
-    cores. Only then are the rows spread round-robin; a scan that already has
-    enough splits, as any large input does, is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from quarry.operators import cells as C
 from quarry.operators.catalog import CellTables
 
-# Made-up student table; the last row has a non-ASCII key and a non-numeric id.
+# A published student table; only the last row, with a non-ASCII key and a non-numeric id, was added.
 STUDENTS = [
     ("Tom", "20210000000001", "1", "75", "82"),
     ("Jerry", "20210000000002", "1", "85", "67"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import orders as O
 from quarry.operators.ranking import global_position, rank_within_groups
 
-# Made-up order lines (single spaces), in input order, with a repeated line and ties.
+# A published example of order lines (single spaces), in input order, with a repeated line and ties.
 ORDER_LINES = [
     "order_001 goods_001 100", "order_001 goods_002 200", "order_001 goods_003 230",
     "order_002 goods_001 300", "order_002 goods_002 400", "order_002 goods_004 500",

@@ -9,6 +9,7 @@ from quarry.operators import text as T
 from quarry.plans.common import write_routed_text, write_sorted_text
 from quarry.sources.text import read_lines, text_scan_by_file
 
+# A published word count example.
 HELLO = ["hello hbase", "hello hadoop", "hello hive", "hello kubernetes", "hello java"]
 
 
@@ -51,6 +52,7 @@ def test_word_count_independent_of_partitioning(spark):
     assert a == b
 
 
+# A published inverted index example.
 INDEX_FILES = {"file_0": "it is what it is", "file_1": "what is it", "file_2": "it is a banana"}
 
 
