@@ -9,6 +9,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a few numbers each that are sent to every executor at most.
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(stored: DataFrame) -> DataFrame:
+    """``stored``, a written table of narrow rows, marked for a broadcast join if it is small.
+
+    The larger side of the join, often whole texts, then stays where it is. Beyond
+    ``BROADCAST_ROWS`` rows both sides are shuffled.
+    """
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected
-from quarry.llm.dealing import collected, deal, member, starts_of
+from quarry.llm.dealing import collected, deal, member, sent_if_small, starts_of
 from quarry.llm.hashing import Roller, lower_ascii, mix, slices, text_buffer, words
 from quarry.plans.common import materialize
 from quarry.session import ship_package
@@ -336,7 +336,7 @@ def similar_documents(
     members = materialize(distinct.join(groups, "set"), "set-groups")
     most = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("set") / BLOCK_SETS)
     blocks = materialize(members.groupBy("group").agg(F.ceil(most).cast("int").alias("blocks")), "group-sizes")
-    placed = members.join(blocks, "group").select("id", "set", "copies", "group", "blocks")
+    placed = materialize(members.join(blocks, "group").select("id", "set", "copies", "group", "blocks"), "placed-sets")
 
     def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = ["set", "copies", "group", "blocks"]
@@ -348,7 +348,7 @@ def similar_documents(
             found = pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), packed], names=[*kept, "shingles"])
             yield found.filter(pa.array(_set_ids(shingles, before) == batch.column("set").to_numpy()))
 
-    sets = rows.join(placed, "id").mapInArrow(reread, "set long, copies long, group long, blocks int, shingles binary")
+    sets = rows.join(sent_if_small(placed), "id").mapInArrow(reread, "set long, copies long, group long, blocks int, shingles binary")
     compared = (
         sets.withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
