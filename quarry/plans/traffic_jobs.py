@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import traffic as TR
+from quarry.operators.ranking import first_per_key
 from quarry.plans.common import materialize, output_dir, write_rejects, write_routed_text
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines
@@ -120,6 +121,24 @@ def traffic_top_phones(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     return TR.top_phones_by_volume(_totals(spark, data_dir), n)
 
 
+def traffic_host_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packets and bytes per url category and phone-prefix bucket."""
+    records = TR.with_prefix_bucket(TR.load_flow_log(_log(spark, data_dir)))
+    sums = [F.sum(name).cast("bigint").alias(name) for name in TR.COUNTERS]
+    return records.groupBy("url_category", "bucket").agg(*sums)
+
+
+def traffic_first_record_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first valid record of every phone in file and line order, unsummed, with its
+    prefix bucket; each bucket is also written as an output of its own."""
+    columns = ["phone", "log_file", "line_no", *TR.COUNTERS]
+    records = TR.load_flow_log(_log(spark, data_dir)).select(*columns)
+    first = first_per_key(records, ["phone"], ["log_file", "line_no"])
+    routed = materialize(TR.with_prefix_bucket(first), "traffic-first-records")
+    _write_routed(routed, spark)
+    return routed.select(*columns, "bucket")
+
+
 # The same results stated in SQL (DuckDB dialect); the tests compare the jobs with them.
 
 _FIELDS_SQL = """
@@ -204,3 +223,17 @@ FROM ({_FIELDS_SQL})
 WHERE len(f) >= 10 AND {_int32_sql('f[7]')} IS NOT NULL AND {_int32_sql('f[8]')} IS NOT NULL
   AND {_int32_sql('f[9]')} IS NOT NULL AND {_int32_sql('f[10]')} IS NOT NULL
 """
+
+_BUCKET_SQL = "CASE left(phone, 3) WHEN '135' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2 ELSE 3 END::INTEGER"
+
+TRAFFIC_HOST_CATEGORY_SQL = f"""
+SELECT url_category, {_BUCKET_SQL} AS bucket, sum(up_packets)::BIGINT AS up_packets,
+       sum(down_packets)::BIGINT AS down_packets, sum(up_bytes)::BIGINT AS up_bytes, sum(down_bytes)::BIGINT AS down_bytes
+FROM ({LOAD_FLOW_LOG_SQL}) GROUP BY ALL
+"""
+
+TRAFFIC_FIRST_RECORD_SQL = f"""
+SELECT phone, log_file, line_no, up_packets, down_packets, up_bytes, down_bytes, {_BUCKET_SQL} AS bucket
+FROM ({LOAD_FLOW_LOG_SQL})
+QUALIFY row_number() OVER (PARTITION BY phone ORDER BY log_file, line_no) = 1
+"""

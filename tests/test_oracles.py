@@ -38,6 +38,8 @@ CASES = [
     (tr.traffic_report_chain, tr.TRAFFIC_REPORT_CHAIN_SQL),
     (tr.traffic_bucket_summary, tr.TRAFFIC_BUCKET_SUMMARY_SQL),
     (tr.traffic_top_phones, tr.TRAFFIC_TOP_PHONES_SQL),
+    (tr.traffic_host_category_totals, tr.TRAFFIC_HOST_CATEGORY_SQL),
+    (tr.traffic_first_record_per_phone, tr.TRAFFIC_FIRST_RECORD_SQL),
     (o.load_order_lines, o.LOAD_ORDER_LINES_SQL),
     (o.order_lines_sorted, o.ORDER_LINES_SORTED_SQL),
     (o.order_top3_job, o.ORDER_TOP3_SQL),
