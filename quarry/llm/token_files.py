@@ -27,13 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import slices, text_buffer
 from quarry.llm.tokens import PieceEncoder
 from quarry.session import new_output_dir, ship_package
+from quarry.sources.files import filesystem
 from quarry.sources.tables import read_table
 
 MAGIC = b"QTOKENS1"
@@ -45,10 +45,6 @@ MANIFEST = "path string, first_id long, documents long, tokens long"
 _encoders: dict[str, PieceEncoder] = {}
 
 
-def _open(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pafs.LocalFileSystem(), path)
-
-
 def _encoder(path: str) -> PieceEncoder:
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
@@ -68,7 +64,7 @@ class TokenFileWriter:
         import zstandard
 
         self.kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-        files, inner = _open(path)
+        files, inner = filesystem(path)
         files.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         self.out = files.open_output_stream(inner)
         self.out.write(MAGIC + hashlib.sha256(dictionary).digest())
@@ -94,7 +90,7 @@ class TokenFile:
     def __init__(self, path: str, dictionary: bytes) -> None:
         import zstandard
 
-        files, inner = _open(path)
+        files, inner = filesystem(path)
         self.source = files.open_input_file(inner)
         size = self.source.size()
         count, start, width = struct.unpack("<3q", self.source.read_at(24, size - 24))
@@ -154,7 +150,7 @@ def write_token_files(
     spark = documents.sparkSession
     ship_package(spark)
     dictionary = train_dictionary(documents, tokenizer_file, text)
-    files, inner = _open(folder)
+    files, inner = filesystem(folder)
     files.create_dir(inner, recursive=True)
     with files.open_output_stream(f"{inner}/dictionary") as out:
         out.write(dictionary)
@@ -198,7 +194,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     (CRC-32 of the ids as little-endian unsigned 32-bit integers).
     """
     ship_package(spark)
-    files, inner = _open(folder)
+    files, inner = filesystem(folder)
     with files.open_input_stream(f"{inner}/dictionary") as source:
         dictionary = source.read()
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
