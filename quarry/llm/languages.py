@@ -23,8 +23,10 @@ from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 UNDETERMINED = "und"
-# The classifier is fitted on about this many labelled documents at most.
+# Beyond this many labelled documents, the classifier is fitted on a sample of about that size.
 TRAINING_DOCUMENTS = 20_000
+# The sample has about this many documents of every language at least, or all that there are.
+LEAST_PER_LANGUAGE = 100
 SWITCH_PENALTY = 12.0
 _BUCKETS = 1 << 17
 _SLICE = 2 << 20
@@ -111,15 +113,22 @@ def read_words(column: pa.Array) -> Words:
 
 
 def fit(documents: DataFrame, text: str = "text", lang: str = "lang", most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn every language of the labelled rows, from about ``most`` of them.
+    """Learn every language of the labelled rows, however rare.
 
-    Rows without text or language teach nothing. With no labelled row at all the model
-    has no language.
+    Of more than ``most`` rows a sample is read: about ``most`` rows of the whole table, and of rare
+    languages as many as an equal share of ``most`` allows, or all. Rows without a letter or
+    without a language teach nothing. With no labelled row at all the model has no language.
     """
     ship_package(documents.sparkSession)
-    labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    known = documents.where(F.col(lang).isNotNull()).count()
-    sample = labelled if known <= most else labelled.sample(most / known, seed=7)
+    labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    known = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    total = sum(known.values())
+    sample = labelled
+    if total > most:
+        share = max(most / len(known), LEAST_PER_LANGUAGE)
+        sample = labelled.sampleBy("lang", {name: min(1.0, max(most / total, share / n)) for name, n in known.items()}, seed=7)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
