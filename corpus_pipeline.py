@@ -36,9 +36,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    further = materialize(similar_documents(docs).where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(sent_if_small(further), "doc_id", "left_anti")
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Every row is a document of its own. Null ids come last, and of rows with equal ids one stays.
+    """
+    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    near = similar_documents(numbered, key="row", numbered=True).where("n_links > 0").select("row", "component_id")
+    near = materialize(near, "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = numbered.select("row", "doc_id").join(sent_if_small(near), "row").groupBy("component_id").agg(first)
+    further = materialize(near.join(kept.select("first.row"), "row", "left_anti").select("row"), "further-copies")
+    return numbered.join(sent_if_small(further), "row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -291,7 +291,7 @@ def _compare(percent: int):
 
 
 def similar_documents(
-    documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
+    documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text", numbered: bool = False
 ) -> DataFrame:
     """Groups of documents that links of at least ``percent`` similarity connect.
 
@@ -303,20 +303,29 @@ def similar_documents(
     ``component_id`` (smallest key reachable by links, itself included) for every row.
     Documents without words, or without text, have no links. Keys are integers; rows with a
     null key count as copies or links of others, and have a null ``component_id`` if
-    nothing else is in their group. An empty table gives an empty result.
+    nothing else is in their group. Every row counts as a document of its own, also with a
+    repeated key. An empty table gives an empty result.
+
+    ``numbered`` says that ``documents`` is a written table whose keys are unique and not null. Others are
+    written with a number for each row first, by which texts are found again.
     """
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    if numbered:
+        rows = rows.withColumn("row", F.col("id"))
+    else:
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
             shingles, before = shingle_sets(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(before)), pa.array(_set_ids(shingles, before))], names=["id", "size", "set"]
+                [batch.column("id"), batch.column("row"), pa.array(np.diff(before)), pa.array(_set_ids(shingles, before))],
+                names=["id", "row", "size", "set"],
             )
 
-    measured = materialize(rows.mapInArrow(measure, "id long, size long, set long"), "shingle-sets")
+    measured = materialize(rows.mapInArrow(measure, "id long, row long, size long, set long"), "shingle-sets")
     keys, count = measured.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     common = _common_shingles(rows, width, count) if _sizes(percent).sparse else None
     buckets = max(
@@ -330,13 +339,13 @@ def similar_documents(
     groups = connected(met).select(F.col("node").alias("set"), F.col("component").alias("group"))
 
     distinct = measured.where("size > 0").groupBy("set").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size")
+        F.min("id").alias("id"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size")
     )
     distinct = materialize(distinct, "distinct-sets")
     members = materialize(distinct.join(groups, "set"), "set-groups")
     most = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("set") / BLOCK_SETS)
     blocks = materialize(members.groupBy("group").agg(F.ceil(most).cast("int").alias("blocks")), "group-sizes")
-    placed = materialize(members.join(blocks, "group").select("id", "set", "copies", "group", "blocks"), "placed-sets")
+    placed = materialize(members.join(blocks, "group").select("row", "set", "copies", "group", "blocks"), "placed-sets")
 
     def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = ["set", "copies", "group", "blocks"]
@@ -348,7 +357,7 @@ def similar_documents(
             found = pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), packed], names=[*kept, "shingles"])
             yield found.filter(pa.array(_set_ids(shingles, before) == batch.column("set").to_numpy()))
 
-    sets = rows.join(sent_if_small(placed), "id").mapInArrow(reread, "set long, copies long, group long, blocks int, shingles binary")
+    sets = rows.join(sent_if_small(placed), "row").mapInArrow(reread, "set long, copies long, group long, blocks int, shingles binary")
     compared = (
         sets.withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -33,6 +33,14 @@ def test_similar_documents(spark, width, percent):
     assert got == brute.similar(rows, width, percent)
 
 
+def test_texts_of_null_and_repeated_keys_are_linked(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(None, one), (None, one + " end"), (5, two), (5, two + " end"), (5, "alone"), (6, two)]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.n_links, r.component_id or 0) for r in found.collect())
+    assert got == [(0, 1, 0), (0, 1, 0), (5, 0, 5), (5, 2, 5), (5, 2, 5), (6, 2, 5)]
+
+
 def test_removed_passages(spark, monkeypatch):
     rows = [(i, " ".join([t or ""] * 2)) for i, t in edited_texts(1)] + [(8000, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")

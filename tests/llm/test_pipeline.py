@@ -7,9 +7,8 @@ import pytest
 import corpus_pipeline
 from quarry.plans.common import materialize
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
-
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 def test_each_stage_acts_on_its_own_documents_only(spark, tmp_path):
     words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
     texts = [" ".join(words[i : i + 80]) for i in (0, 60, 120, 180)]
@@ -28,3 +27,11 @@ def test_each_stage_acts_on_its_own_documents_only(spark, tmp_path):
         assert name == "segmentations" or docs.columns == columns
     assert kept == [[1, 2, 3, 4, 5], [1, 2, 4, 5], [1, 2, 5], [1, 2, 5], [1, 2, 5]]
     assert docs.where("not decodes").count() == 0
+
+
+def test_one_row_stays_of_near_copies_with_null_or_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c + " end"), (None, d), (4, d), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, (r.text or "-")[0]) for r in corpus_pipeline.one_per_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a"), (2, "b"), (None, "c"), (4, "d"), (None, "-"), (None, "-")], key=str)
