@@ -12,6 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.plans.common import materialize
+
+# What a row takes besides its text, in bytes.
+ROW_BYTES = 64
 # Rows of a few numbers each that are sent to every executor at most.
 BROADCAST_ROWS = 1_000_000
 
@@ -25,6 +29,26 @@ def sent_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def in_homes(rows: DataFrame, homes: int, home_bytes: int) -> DataFrame:
+    """``rows`` (``id``, ``text``) with a ``home``, a number below ``homes``.
+
+    Homes get about equally much text, whatever ids and texts repeat. Rows with the same id and text
+    go to one home unless they exceed ``home_bytes``; such copies are written with a number each, which
+    spreads them and stays the same when a task runs again.
+    """
+    rows = rows.withColumn("digest", F.xxhash64("id", "text"))
+    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
+    sizes = rows.groupBy("digest").agg(weight.alias("bytes"), F.count(F.lit(1)).alias("copies"))
+    # At most one digest for each home's worth of text.
+    crowded = materialize(sizes.where((F.col("copies") > 1) & (F.col("bytes") > home_bytes)).select("digest"), "crowded-texts")
+    spread = F.col("digest")
+    if not crowded.isEmpty():
+        copies = rows.join(F.broadcast(crowded), "digest", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+        others = rows.join(F.broadcast(crowded), "digest", "left_anti").withColumn("copy", F.lit(0).cast("long"))
+        rows, spread = others.unionByName(materialize(copies, "copied-texts")), F.xxhash64("digest", "copy")
+    return rows.select("id", "text", F.pmod(spread, F.lit(homes)).cast("int").alias("home"))
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each key, by its upper half; the lower half tells keys of a bucket apart."""
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)

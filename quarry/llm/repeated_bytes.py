@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.dealing import deal, member, repeats, sliding, starts_of
+from quarry.llm.dealing import deal, in_homes, member, repeats, sliding, starts_of
 from quarry.llm.hashing import Roller, mix, slices, text_buffer
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -247,7 +247,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, key: str
     homes = max(1, size // HOME_BYTES)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_BUCKET)
     # All three steps group the texts in the same way, which Spark shuffles once.
-    texts = rows.withColumn("home", F.pmod(F.xxhash64("id"), F.lit(homes)).cast("int")).groupBy("home")
+    texts = in_homes(rows, homes, HOME_BYTES).groupBy("home")
     phrases = texts.applyInArrow(_phrases(length, buckets), _DEALT)
     shared = phrases.groupBy("bucket").applyInArrow(_shared, _ANSWER)
     edges = texts.cogroup(shared.groupBy("home")).applyInArrow(_edges(length, buckets), _DEALT)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.dealing import bucket_of, collected, deal, member, sliding, starts_of
+from quarry.llm.dealing import bucket_of, collected, deal, in_homes, member, sliding, starts_of
 from quarry.llm.hashing import Roller, mix, slices, text_buffer, words
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -49,7 +49,8 @@ class _Words:
         left = np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(hashes))
         self.at = np.flatnonzero(left >= length)
         text = np.repeat(np.arange(len(self.counts)), self.counts)
-        self.doc = np.concatenate([np.zeros(0, np.int64), group["id"].to_numpy()])[text[self.at]]
+        self.row = text[self.at]
+        self.doc = np.concatenate([np.zeros(0, np.int64), group["id"].to_numpy()])[self.row]
 
     def windows(self, some: np.ndarray | None = None) -> np.ndarray:
         at = self.at if some is None else self.at[some]
@@ -157,8 +158,14 @@ def _remove(length: int):
         group = _Words(texts, length)
         keys = group.windows()
         order = np.lexsort((group.doc, keys))
-        late = np.ones(len(keys), dtype=bool)
-        late[order[starts_of(keys[order])]] = False
+        run, rows = starts_of(keys[order]), group.row[order]
+        lowest = np.repeat(group.doc[order[run]], np.diff(np.append(run, len(keys))))
+        # Earlier are smaller ids and places further up in the same row, not other rows of the same id.
+        again = np.zeros(len(keys), dtype=bool)
+        again[1:] = rows[1:] == rows[:-1]
+        again[run] = False
+        late = np.zeros(len(keys), dtype=bool)
+        late[order] = again | (group.doc[order] > lowest)
         pending = np.flatnonzero(~late)
         late[pending] = member(_owned(keys[pending], group.doc[pending]), collected(answers, "codes", "<u8"))
         cover = np.zeros(len(group.hashes) + 1, dtype=np.int64)
@@ -210,15 +217,12 @@ def remove_repeated_passages(
     """
     spark = documents.sparkSession
     ship_package(spark)
-    rows = documents.select(F.col(key).cast("long").alias("own"), F.col(text).alias("text"))
+    rows = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     homes = max(1, size // HOME_BYTES)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_BUCKET)
-    texts = rows.select(
-        F.coalesce("own", F.lit(-(1 << 63))).alias("id"), "text", F.pmod(F.xxhash64("own"), F.lit(homes)).cast("int").alias("home")
-    )
     # All three steps group the texts in the same way, which Spark shuffles once.
-    grouped = texts.groupBy("home")
+    grouped = in_homes(rows, homes, HOME_BYTES).groupBy("home")
     sampled = grouped.applyInArrow(_sample(length, buckets), "bucket int, keys binary, homes binary")
     repeated = sampled.groupBy("bucket").applyInArrow(_repeated, _ANSWER)
     extended = grouped.cogroup(repeated.groupBy("home")).applyInArrow(

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quarry.llm import near_vectors, repeated_bytes, repeated_words, shingle_join
+from quarry.llm import dealing, near_vectors, repeated_bytes, repeated_words, shingle_join
 from tests.llm import brute
 
 ODD = [(9001, None), (9002, ""), (9003, " \t\n "), (9004, "one"), (9005, "One")]
@@ -62,6 +62,21 @@ def test_removed_strings(spark, monkeypatch):
         assert got == brute.without_strings(rows, 200)
 
 
+def test_null_and_repeated_keys_are_spread_and_settled(spark, monkeypatch):
+    one, two = (" ".join(f"{c}{i:03}" for i in range(60)) for c in "ab")
+    rows = [(None, one)] * 40 + [(3, one)] + [(5, two)] * 40 + [(6, two)] + [(None, f"{i} alone") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (8 << 20, 2000):
+        monkeypatch.setattr(repeated_words, "HOME_BYTES", size)
+        monkeypatch.setattr(repeated_bytes, "HOME_BYTES", size)
+        passages = repeated_words.remove_repeated_passages(table).where("n_words = 60").collect()
+        assert sorted((r.doc_id or 0, r.n_removed) for r in passages) == [(0, 0)] * 40 + [(3, 60)] + [(5, 0)] * 40 + [(6, 60)]
+        strings = repeated_bytes.remove_repeated_strings(table).collect()
+        assert len(strings) == len(rows) and sum(r.n_removed == r.n_bytes == len(one) for r in strings) == 82
+    homes = dealing.in_homes(table.withColumnRenamed("doc_id", "id"), 12, 2000).groupBy("home").count().collect()
+    assert sum(r["count"] for r in homes) == len(rows) and max(r["count"] for r in homes) < 30
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 16))
