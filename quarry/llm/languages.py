@@ -82,6 +82,7 @@ class Words:
     trigrams: np.ndarray  # bucket of the trigram around each letter byte
     first: np.ndarray  # place of each word's first trigram
     script: np.ndarray
+    plain: np.ndarray  # whether each word starts with an ASCII letter
 
 
 def read_words(column: pa.Array) -> Words:
@@ -109,7 +110,7 @@ def read_words(column: pa.Array) -> Words:
     )
     script = _SCRIPT_ID[np.searchsorted(_SCRIPT_FIRST, point, side="right") - 1]
     letters = stops - starts
-    return Words(starts, letters, np.searchsorted(starts, ends), bucket[places], np.cumsum(letters) - letters, script)
+    return Words(starts, letters, np.searchsorted(starts, ends), bucket[places], np.cumsum(letters) - letters, script, lead < 0x80)
 
 
 def fit(documents: DataFrame, text: str = "text", lang: str = "lang", most: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -264,11 +265,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", pen
 
 
 def _has_letter(text: pa.Scalar, words: Words, i: int) -> bool:
-    """Whether a text has a letter: certain for ASCII words, looked up for others."""
-    part = slice(words.before[i], words.before[i + 1])
-    if (words.script[part] == _SCRIPT_NAMES.index("latin")).all() and words.letters[part].max() > 4:
-        return True
-    return any(map(str.isalpha, text.as_py()))
+    """Whether a text has a letter: certain if a word starts with an ASCII letter, else looked up."""
+    return bool(words.plain[words.before[i] : words.before[i + 1]].any()) or any(map(str.isalpha, text.as_py()))
 
 
 def held_out(doc_id: Column) -> Column:
