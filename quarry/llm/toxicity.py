@@ -28,6 +28,8 @@ from quarry.sources.tables import read_table
 MOST_LABELLED = 25_000
 # Likelihood ratio from which on a word is taken to speak for the label.
 LEAST_EVIDENCE = 20.0
+# ... if it is also this many times as frequent in documents with the label as in others.
+LEAST_LIFT = 3.0
 _BUCKETS = 1 << 18
 _PREFIXES = range(4, 9)
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*")
@@ -87,7 +89,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = MOST_LA
 
 
 def _telling(sample: DataFrame, least: float) -> np.ndarray:
-    """Features that more labelled documents have than chance allows, by the likelihood ratio of their counts."""
+    """Features that documents of label 1 have far more often than others, and not by chance, as the likelihood ratio of their counts tells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, found = _Known(word_features), np.zeros((2, _BUCKETS))
@@ -106,7 +108,7 @@ def _telling(sample: DataFrame, least: float) -> np.ndarray:
     margins = [no + yes, without + having - no - yes, np.full(len(no), without), np.full(len(no), having)]
     entropy = [x * np.log(np.maximum(x, 1)) for x in (*cells, *margins)]
     ratio = 2 * (sum(entropy[:5]) - sum(entropy[5:]))
-    return np.sort(feature[(ratio >= least) & (yes * without > no * having)])
+    return np.sort(feature[(ratio >= least) & (yes * without > LEAST_LIFT * no * having)])
 
 
 def fit(sample: DataFrame, least: float = LEAST_EVIDENCE, steps: int = 200) -> ToxicityModel:
