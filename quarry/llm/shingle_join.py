@@ -4,8 +4,11 @@ Sets are treated by size. Small sets enumerate the subsets that two similar sets
 common at least one of. Large sets are cut into segments of the hash range, more of them than
 two similar sets can differ in, so that similar sets agree in one segment; inverted
 lists from segments to sets bring them together. The boundary between the two is
-where enumeration begins to cost more than the lists. Sets that meet are grouped and then
-compared by their exact shingles.
+where enumeration begins to cost more than the lists.
+
+Sets that meet by a key need not be similar: they may share a passage only. Each key therefore carries a sketch of its set,
+and the sets of a list are linked only where their sketches allow the similarity asked for. What is linked is
+grouped, and the sets of a group are compared by their exact shingles.
 
 At low thresholds segments hold few shingles, and passages that many documents share would bring
 together documents with little else in common. Segments then leave common shingles out, which
@@ -19,9 +22,9 @@ groups of copies don't make large groups of rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import combinations
-from math import comb, exp
+from math import comb, exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,11 @@ COMMON_SAMPLE = 5000
 COMMON_LEAST = 0.3
 _SLICE = 2 << 20
 _WORD, _RUN = Roller(21), Roller(22)
+# One bit of the lowest shingle in each of this many random orders makes a set's sketch.
+SKETCH_BITS = 128
+# Chance that the sketches of two similar sets differ in more bits than is allowed for.
+SKETCH_MISS = 1e-12
+_ORDERS = np.random.default_rng(23).integers(0, 1 << 32, (SKETCH_BITS, 2), dtype=np.uint32) | np.array([0, 1], dtype=np.uint32)
 
 
 class Sizes:
@@ -70,6 +78,16 @@ class Sizes:
         self.spare = np.array([self._spare(last) for last in self.firsts[1:] - 1] + [0])
         self.parts = np.append(self._differ(self.firsts[1:] - 1), 0) + 1 + self.spare
 
+    @cached_property
+    def differing(self) -> int:
+        """Bits in which the sketches of two similar sets differ at most."""
+        usual = (100 - self.percent) / 200
+        for bits in range(int(SKETCH_BITS * usual) + 1, SKETCH_BITS):
+            share = bits / SKETCH_BITS
+            if SKETCH_BITS * (share * log(share / usual) + (1 - share) * log((1 - share) / (1 - usual))) > -log(SKETCH_MISS):
+                return bits
+        return SKETCH_BITS
+
     def missing(self, size: int) -> int:
         """Shingles of a set that a similar one may lack."""
         return size * (100 - self.percent) // 100
@@ -191,6 +209,17 @@ def _segment_keys(shingles, spread, counted, size, sets, sizes: Sizes) -> Iterat
             yield mix((np.uint64(group[i]) << np.uint64(40)) + missing.astype(np.uint64) + np.uint64(1)), np.full(len(missing), i)
 
 
+def sketches(shingles: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers for each set; each bit of theirs differs with half the chance that two sets' lowest shingles do."""
+    some = before[:-1] < before[1:]
+    bits = np.zeros((len(some), SKETCH_BITS), dtype=np.uint8)
+    if some.any():
+        short, starts = (shingles >> np.uint64(12)).astype(np.uint32), before[:-1][some]
+        for i, (flip, factor) in enumerate(_ORDERS):
+            bits[some, i] = np.minimum.reduceat((short ^ flip) * factor, starts) & np.uint32(1)
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def _pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries come first with their key, and links from others to the first's set."""
     order = np.argsort(keys, kind="stable")
@@ -198,9 +227,35 @@ def _pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.zeros(len(keys), dtype=bool)
     first[order[run]] = True
     head = np.repeat(ids[order[run]], np.diff(np.append(run, len(keys))))
-    links = np.stack([ids[order], head], axis=1)[ids[order] != head]
+    return first, _once(ids[order], head)
+
+
+def _once(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distinct links between different sets."""
+    links = np.stack([a, b], axis=1)[a != b]
     _, once = np.unique(mix(links[:, 0].astype(np.uint64)) ^ links[:, 1].astype(np.uint64), return_index=True)
-    return first, links[once]
+    return links[once]
+
+
+def _with_sketch(keys: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    return mix(mix(keys.astype(np.uint64) ^ sketch[:, 0]) + sketch[:, 1])
+
+
+def _near(sketch: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
+    return np.bitwise_count(sketch ^ other).sum(axis=1) <= most
+
+
+def _groups(sketch: np.ndarray, near_first: np.ndarray, most: int) -> np.ndarray:
+    """For each set of a list, one set of its group: sets with near sketches, directly or through others, are a group.
+
+    Sets near the first one are known to be together, so that only the others are compared with all.
+    """
+    group = np.where(near_first, 0, np.arange(len(sketch)))
+    for i in np.flatnonzero(~near_first):
+        met = np.unique(group[_near(sketch, sketch[i], most)])
+        if len(met) > 1:
+            group[np.isin(group, met)] = met[0]
+    return group
 
 
 def _common_shingles(rows: DataFrame, width: int, documents: int) -> np.ndarray:
@@ -227,21 +282,45 @@ def _meet(width: int, percent: int, buckets: int, common: np.ndarray | None):
             shingles, before = shingle_sets(batch.column("text"), width)
             ids = _set_ids(shingles, before)
             keys, places = set_keys(shingles, before, _sizes(percent), common)
-            first, links = _pairs(keys, ids[places])
-            dealt = deal(keys[first], buckets, {"keys": keys[first].astype(np.uint32), "sets": ids[places][first]})
-            yield dealt
+            sketch = sketches(shingles, before)
+            # Of sets with equal sketches one goes on; it stands for the others in every comparison of sketches.
+            first, links = _pairs(_with_sketch(keys, sketch[places]), places)
+            yield _dealt(keys[first], ids[places[first]], sketch[places[first]], buckets)
             if len(links):
                 # Links go along as keys that already have two sets.
-                marks = mix(links[:, 0].astype(np.uint64) ^ mix(links[:, 1].astype(np.uint64)))
-                twice = np.repeat(marks, 2)
-                yield deal(twice, buckets, {"keys": twice.astype(np.uint32), "sets": links.ravel()})
+                marks = mix(ids[links[:, 0]].astype(np.uint64) ^ mix(ids[links[:, 1]].astype(np.uint64)))
+                yield _dealt(np.repeat(marks, 2), ids[links].ravel(), sketch[links.ravel()], buckets)
 
     return run
 
 
-def _match(group: pa.Table) -> pa.Table:
-    _, links = _pairs(collected(group, "keys", "<u4"), collected(group, "sets", "<i8"))
-    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+def _dealt(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray, buckets: int) -> pa.RecordBatch:
+    return deal(keys, buckets, {"keys": keys.astype(np.uint32), "sets": ids, "sketches": sketch.view("V16").ravel()})
+
+
+def _match(most: int):
+    """Links between the sets of each list that connect all those whose sketches differ in ``most`` bits or fewer."""
+
+    def run(group: pa.Table) -> pa.Table:
+        keys, ids = collected(group, "keys", "<u4"), collected(group, "sets", "<i8")
+        sketch = collected(group, "sketches", "<u8").reshape(-1, 2)
+        first, equal = _pairs(_with_sketch(keys, sketch), ids)
+        order = np.flatnonzero(first)
+        order = order[np.argsort(keys[order], kind="stable")]
+        keys, sets, sketch = keys[order], ids[order], sketch[order]
+        start = starts_of(keys)
+        size = np.diff(np.append(start, len(keys)))
+        to = np.repeat(start, size)
+        near = _near(sketch, sketch[to], most)
+        to = np.where(near, to, np.arange(len(keys)))
+        apart = np.bincount(np.repeat(np.arange(len(start)), size), ~near, len(start)) > 0
+        for at in np.flatnonzero(apart & (size > 2)):
+            part = slice(start[at], start[at] + size[at])
+            to[part] = start[at] + _groups(sketch[part], near[part], most)
+        links = np.concatenate([equal, _once(sets, sets[to])])
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return run
 
 
 def _intersections(shingles: list[np.ndarray]) -> np.ndarray:
@@ -290,6 +369,23 @@ def _compare(percent: int):
     return run
 
 
+def candidate_links(rows: DataFrame, width: int, percent: int, shingles: int, documents: int) -> DataFrame:
+    """Links ``a``, ``b`` between sets that connect all similar ones, and few others, from the column ``text`` of ``rows``.
+
+    ``shingles`` and ``documents`` say how many there are.
+    """
+    common = _common_shingles(rows, width, documents) if _sizes(percent).sparse else None
+    buckets = max(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        int(shingles * 1.6 * (100 - percent) / percent / KEYS_PER_BUCKET),
+    )
+    return (
+        rows.mapInArrow(_meet(width, percent, buckets, common), "bucket int, keys binary, sets binary, sketches binary")
+        .groupBy("bucket")
+        .applyInArrow(_match(_sizes(percent).differing), "a long, b long")
+    )
+
+
 def similar_documents(
     documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text", numbered: bool = False
 ) -> DataFrame:
@@ -326,17 +422,8 @@ def similar_documents(
             )
 
     measured = materialize(rows.mapInArrow(measure, "id long, row long, size long, set long"), "shingle-sets")
-    keys, count = measured.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
-    common = _common_shingles(rows, width, count) if _sizes(percent).sparse else None
-    buckets = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), int(keys * 1.6 * (100 - percent) / percent / KEYS_PER_BUCKET)
-    )
-    met = (
-        rows.mapInArrow(_meet(width, percent, buckets, common), "bucket int, keys binary, sets binary")
-        .groupBy("bucket")
-        .applyInArrow(_match, "a long, b long")
-    )
-    groups = connected(met).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    shingles, count = measured.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    groups = connected(candidate_links(rows, width, percent, shingles, count)).select(F.col("node").alias("set"), F.col("component").alias("group"))
 
     distinct = measured.where("size > 0").groupBy("set").agg(
         F.min("id").alias("id"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.min("size").alias("size")

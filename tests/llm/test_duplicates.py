@@ -1,6 +1,7 @@
 """Near copies, repeated passages, repeated strings and near vectors against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,6 +42,32 @@ def test_texts_of_null_and_repeated_keys_are_linked(spark):
     assert got == [(0, 1, 0), (0, 1, 0), (5, 0, 5), (5, 2, 5), (5, 2, 5), (6, 2, 5)]
 
 
+def test_documents_that_share_passages_are_not_compared(spark):
+    rng = random.Random(7)
+    for documents in (500, 2000):
+        # Each passage of 20 words is in about three documents.
+        passages = [" ".join(f"{rng.randrange(5000)}" for _ in range(20)) for _ in range(documents * 2)]
+        texts = [" ".join(rng.choice(passages) for _ in range(6)) for _ in range(documents)]
+        rows = spark.createDataFrame([(t,) for t in [*texts, *(f"{t} end" for t in texts[:20])]], "text string")
+        links = shingle_join.candidate_links(rows.repartition(4), 5, 80, documents * 116, documents).collect()
+        groups = Counter(brute.components({x for link in links for x in link}, [tuple(link) for link in links]).values())
+        # What is compared grows in proportion to the documents, not with the square.
+        assert 20 <= len(groups) and max(groups.values()) <= 8 and sum(groups.values()) <= 40 + documents // 8
+
+
+def test_sketches_of_similar_sets_are_near_and_join_lists():
+    rng = np.random.default_rng(1)
+    whole = [np.sort(rng.integers(0, 1 << 52, 300, dtype=np.uint64)) for _ in range(400)]
+    sets = [part for w in whole for part in (w[30:], w[:-30])]
+    sketch = shingle_join.sketches(np.concatenate(sets), np.arange(801) * 270)
+    most = shingle_join.Sizes(80).differing
+    differing = np.bitwise_count(sketch[::2] ^ sketch[1::2]).sum(axis=1)
+    assert differing.max() <= most < np.bitwise_count(sketch[0] ^ sketch[2:]).sum(axis=1).min()
+    # In a list that starts with another set, similar ones still find each other.
+    part = sketch[[0, 2, 3, 4, 5]]
+    assert shingle_join._groups(part, np.array([True] + [False] * 4), most).tolist() == [0, 1, 1, 3, 3]
+
+
 def test_removed_passages(spark, monkeypatch):
     rows = [(i, " ".join([t or ""] * 2)) for i, t in edited_texts(1)] + [(8000, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
