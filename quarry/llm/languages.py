@@ -29,7 +29,7 @@ TRAINING_DOCUMENTS = 20_000
 LEAST_PER_LANGUAGE = 100
 SWITCH_PENALTY = 12.0
 _BUCKETS = 1 << 17
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 
 # First code points of blocks of letters and the script that each block belongs to.
 SCRIPTS = [
@@ -212,7 +212,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", pen
     """Language of every row of ``documents``.
 
     Columns: ``row`` (the whole input row as a struct, so that no name can clash), ``lang_pred``, ``score`` (share of the letters that lie in spans of that
-    language and in a script it uses, 0 to 1) and ``lang_spans``, the spans as structs of
+    language and in a script it uses, 0 to 1), ``known`` (the same share for all languages together) and ``lang_spans``, the spans as structs of
     ``lang`` and ``words`` in text order.
 
     Texts that are null or have no letter, and all texts if the model has no language,
@@ -229,7 +229,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", pen
         for batch in slices(batches, "text", _SLICE):
             words = read_words(batch.column("text"))
             rows = batch.num_rows
-            lang, score = np.full(rows, len(known.languages)), np.zeros(rows)
+            lang, score, told = np.full(rows, len(known.languages)), np.zeros(rows), np.zeros(rows)
             spans = [[] for _ in range(rows)]
             if known.languages:
                 labels, fits = label_words(words, known)
@@ -243,6 +243,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", pen
                 some = np.setdiff1d(some, wide)
                 lang[some] = share[some].argmax(axis=1)
                 score[some] = sure[some, lang[some]] / share[some].sum(axis=1)
+                told[some] = sure[some].sum(axis=1) / share[some].sum(axis=1)
                 cut = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(text_of, prepend=-1)) if len(labels) else []
                 sizes = np.diff(np.append(cut, len(labels)))
                 for at, size in zip(cut, sizes, strict=True):
@@ -253,13 +254,14 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", pen
                     batch.column("row"),
                     pa.array(names[lang], pa.string()),
                     pa.array(score),
+                    pa.array(told),
                     pa.array(spans, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))),
                 ],
-                names=["row", "lang_pred", "score", "lang_spans"],
+                names=["row", "lang_pred", "score", "known", "lang_spans"],
             )
 
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), F.col(text).alias("text"))
-    found = [("lang_pred", "string"), ("score", "double"), ("lang_spans", "array<struct<lang: string, words: long>>")]
+    found = [("lang_pred", "string"), ("score", "double"), ("known", "double"), ("lang_spans", "array<struct<lang: string, words: long>>")]
     schema = T.StructType([rows.schema["row"], *(T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in found)])
     return rows.mapInArrow(label, schema)
 

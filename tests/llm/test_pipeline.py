@@ -35,3 +35,38 @@ def test_one_row_stays_of_near_copies_with_null_or_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r.doc_id, (r.text or "-")[0]) for r in corpus_pipeline.one_per_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, "a"), (2, "b"), (None, "c"), (4, "d"), (None, "-"), (None, "-")], key=str)
+
+
+def test_leaked_rows_go_whatever_their_ids(spark, tmp_path):
+    item, clean = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, item, 1), (None, clean, 2), (3, item, 3), (3, clean, 4), (None, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.row for r in kept.collect()) == [2, 4, 5]
+
+
+def test_extra_columns_with_working_names_stay(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame(
+        [(1, text, 5, "x", 7), (2, text + " end", 6, "y", 8)], "doc_id long, text string, n_chars long, secrets string, row int"
+    )
+    assert [tuple(r)[3:] for r in corpus_pipeline.one_per_group(spark, docs, "").collect()] == [("x", 7)]
+    assert sorted(tuple(r)[3:] for r in corpus_pipeline.without_secrets(spark, docs, "").collect()) == [("x", 7), ("y", 8)]
+
+
+def test_texts_in_many_languages_stay(spark):
+    # Four made-up languages, each with letters of its own.
+    lexicon = {x: [a + b for a in x for b in x] for x in ("abcd", "efgh", "ijkl", "mnop")}
+    rows = [(i, " ".join(words * 3), lang) for i, (lang, words) in enumerate(list(lexicon.items()) * 20)]
+    mixed = ". ".join(" ".join(words * 2) for words in lexicon.values())
+    docs = spark.createDataFrame([*rows, (900, mixed, None), (901, "漢字" * 40, None), (902, None, None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(80), 900}
+
+
+def test_empty_tables_stay_empty(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
