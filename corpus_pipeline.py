@@ -22,42 +22,68 @@ from quarry.llm.shingle_join import similar_documents
 from quarry.plans.common import materialize
 from quarry.sources.tables import read_table
 
-# Least share of a document's letters that must lie in text of its language.
+# Least share of a document's letters that must lie in text of known languages.
 LEAST_LANGUAGE_SHARE = 0.3
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, changed until ``docs`` has no such column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, written so that the numbers stay."""
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents have.
+    """Keep documents in one or several languages that the labelled documents have.
 
-    Documents without letters, or mostly in scripts of no such language, go.
+    Documents without letters (null and empty ones too), or mostly in scripts of no such language, go. Without any
+    labelled document none stays.
     """
     found = identify(docs, fit(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= LEAST_LANGUAGE_SHARE)).select("row.*")
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Every row is a document of its own. Null ids come last, and of rows with equal ids one stays.
+    Every row is a document of its own. Null ids come last, and of rows with equal ids one stays. Documents without
+    words have no copies.
     """
-    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    near = similar_documents(numbered, key="row", numbered=True).where("n_links > 0").select("row", "component_id")
+    row = unused("row", docs)
+    rows = numbered(docs, row)
+    near = similar_documents(rows, key=row, numbered=True).where("n_links > 0").select(F.col(row).alias("row"), "component_id")
     near = materialize(near, "near-copies")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = numbered.select("row", "doc_id").join(sent_if_small(near), "row").groupBy("component_id").agg(first)
+    kept = rows.select(F.col(row).alias("row"), "doc_id").join(sent_if_small(near), "row").groupBy("component_id").agg(first)
     further = materialize(near.join(kept.select("first.row"), "row", "left_anti").select("row"), "further-copies")
-    return numbered.join(sent_if_small(further), "row", "left_anti").select(*docs.columns)
+    return _without(rows, row, further).select(*docs.columns)
+
+
+def _without(rows: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose number is not in ``dropped``, a written table of the column ``row``."""
+    return rows.join(sent_if_small(dropped.select(F.col("row").alias(row))), row, "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(sent_if_small(materialize(leaks, "leaks")), "doc_id", "left_anti")
+    """Drop documents that hold an item of the benchmark.
+
+    Every row is judged by its own text, also with a null or repeated id. With an empty benchmark all stay.
+    """
+    row = unused("row", docs)
+    rows = numbered(docs, row)
+    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key=row).select(F.col("doc_id").alias("row")).distinct()
+    return _without(rows, row, materialize(leaks, "leaks")).select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark; documents stay."""
-    found = find_secrets(docs).withColumn("text", redact("text", "secrets"))
+    """Replace credentials by a mark; documents stay, those without text unchanged."""
+    spans = unused("secrets", docs)
+    found = find_secrets(docs, into=spans).withColumn("text", redact("text", spans))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
