@@ -94,6 +94,8 @@ def slices(batches, column: str, most_bytes: int = 4 << 20, most_rows: int = 409
             to = min(to, at + most_rows)
             yield batch.slice(at, to - at)
             at = to
+        # Workers outlive their tasks: what one batch needed isn't kept from the next stage.
+        pa.default_memory_pool().release_unused()
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

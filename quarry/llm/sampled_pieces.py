@@ -27,7 +27,7 @@ from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 SAMPLES = 2
-_SLICE = 3 << 18
+_SLICE = 1 << 19
 _LONGEST = 16
 _SPACE, _NEWLINE, _MARK = 0x20, 0x0A, 0x2581
 _ROLL = Roller(51)

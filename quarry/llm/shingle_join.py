@@ -49,7 +49,7 @@ COMMON = 0.001
 COMMON_SAMPLE = 5000
 # Sets with at least this share of common shingles are keyed with them.
 COMMON_LEAST = 0.3
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 _WORD, _RUN = Roller(21), Roller(22)
 # One bit of the lowest shingle in each of this many random orders makes a set's sketch.
 SKETCH_BITS = 128
