@@ -275,6 +275,26 @@ def apply_changes(
     return visible_cells(cell_state(stored, changes), row_deletes(changes))
 
 
+def change_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the cells of one state into those of another.
+
+    One row per cell that only one side has or whose value differs: its key, ``change`` (``added``, ``changed`` or ``removed``),
+    ``old_value`` and ``new_value``. Both sides have one row per cell.
+    """
+    sides = [side.select(*CELL_KEY, F.struct("value").alias(name)) for side, name in ((before, "old"), (after, "new"))]
+    both = sides[0].join(sides[1], list(CELL_KEY), "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *CELL_KEY, change.alias("change"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value")
+    )
+
+
+def apply_report(before: DataFrame, report: DataFrame) -> DataFrame:
+    """Keys and values of the cells that ``before`` becomes by a ``change_report``."""
+    kept = before.join(report, list(CELL_KEY), "left_anti").select(*CELL_KEY, "value")
+    return kept.unionByName(report.where("change <> 'removed'").select(*CELL_KEY, F.col("new_value").alias("value")))
+
+
 # ---------------------------------------------------------------------------
 # Wide records to cells
 

@@ -26,6 +26,9 @@ def whitespace_split_words(lines: DataFrame, line_col: str = "line", keep: Seque
     """One row per whitespace-run token of each line: ``word`` (plus ``keep``)."""
     return lines.select(*keep, F.explode(whitespace_tokens(line_col)).alias("word"))
 
+# Words with at least one row in this many are treated as common.
+COMMON_WORDS = 1000
+
 
 def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``word``, ``count``: occurrences of each single-space token."""
@@ -96,6 +99,21 @@ def document_term_frequency(documents: DataFrame, file_col: str = "file", text_c
     return runs.select("file", F.inline(counts))
 
 
+def word_weights(tf: DataFrame, files: int) -> DataFrame:
+    """``tf`` (``file``, ``word``, ``tf``) with ``df``, the number of files that have the word, and ``weight`` = tf * ln(files / df).
+
+    ``tf`` is read twice, so it should be a stored table; ``files`` counts all files, those without words included. The
+    most common words are sent to where their rows are: at most ``COMMON_WORDS`` words can each have that share of all rows.
+    Only words below it are joined by a shuffle, so no task gets all rows of a very common word.
+    """
+    counts = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    least = tf.count() / COMMON_WORDS
+    common = F.broadcast(counts.where(F.col("df") >= least))
+    rare = tf.join(common, "word", "left_anti").join(counts.where(F.col("df") < least), "word")
+    weight = F.col("tf") * F.log(F.lit(files) / F.col("df"))
+    return tf.join(common, "word").unionByName(rare).select("file", "word", "tf", "df", weight.alias("weight"))
+
+
 def term_lookup(file_lines: DataFrame, words: Sequence[str], file_col: str = "file", line_col: str = "line") -> DataFrame:
     """``word``, ``file``, ``tf`` for the query ``words`` only.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import evaluate_once, fields_without_trailing_empties, parse_int32, parse_int64
@@ -24,6 +24,9 @@ MIN_FIELDS = 10
 # Phone prefixes that get their own output, in bucket order; others go to the last bucket.
 PHONE_PREFIXES = ["135", "136", "137"]
 
+# Idle time that ends a session, in milliseconds.
+IDLE_MS = 30 * 60 * 1000
+
 
 def parse_flow_lines(log: DataFrame, line_col: str = "line", keep: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
     """Typed fields of every log line plus ``reason`` (null for a valid line).
@@ -64,6 +67,42 @@ def flow_rejects(log: DataFrame, line_col: str = "line", keep: Sequence[str] = (
     )
 
 
+def parse_timed_lines(log: DataFrame, keep: Sequence[str] = ("log_file", "line_no")) -> DataFrame:
+    """``ts_ms``, ``phone``, the counters and ``reason`` of every line; unlike in ``parse_flow_lines``, a line without a
+    time of 1 to 18 digits is invalid too (``bad_time``)."""
+    f = F.col("_f")
+    parsed = evaluate_once(log, keep, fields_without_trailing_empties(F.col("line"), "\t"), "_f")
+    counters = [parse_int32(F.get(f, 6 + i)).alias(name) for i, name in enumerate(COUNTERS)]
+    time = F.when(F.get(f, 0).rlike(r"\A[0-9]{1,18}\z"), parse_int64(F.get(f, 0))).alias("ts_ms")
+    typed = parsed.select(*keep, F.size(f).alias("fields"), time, F.get(f, 1).alias("phone"), *counters)
+    bad_counter = F.exists(F.array(*COUNTERS), lambda c: c.isNull())
+    reason = (
+        F.when(F.col("fields") < MIN_FIELDS, "too_few_fields").when(bad_counter, "bad_counter").when(F.col("ts_ms").isNull(), "bad_time")
+    )
+    return typed.withColumn("reason", reason).drop("fields")
+
+
+def phone_sessions(records: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Each phone's records cut wherever nothing happened for more than ``idle_ms``.
+
+    One row per session: ``phone``, ``start_ms``, ``end_ms``, ``records`` and the summed counters. Records within
+    one ``idle_ms`` long stretch of the clock are always of one session, so they are added up first, in every
+    task. However many records a phone has, only one row per stretch is left of it to be put in order.
+    """
+    sums = [F.sum(F.col(name).cast("bigint")).alias(name) for name in COUNTERS]
+    stretches = records.groupBy("phone", F.floor(F.col("ts_ms") / idle_ms).alias("stretch")).agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("records"), *sums
+    )
+    in_time = Window.partitionBy("phone").orderBy("start_ms")
+    idle = F.col("start_ms") - F.lag("end_ms").over(in_time)
+    numbered = stretches.withColumn("cut", F.when(idle > idle_ms, 1).otherwise(0)).withColumn("session", F.sum("cut").over(in_time))
+    return (
+        numbered.groupBy("phone", "session")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *[F.sum(c).alias(c) for c in ("records", *COUNTERS)])
+        .drop("session")
+    )
+
+
 def phone_counters(log: DataFrame, line_col: str = "line") -> DataFrame:
     """``phone`` and the four counters of each valid line (the minimal parse for totals)."""
     fields = fields_without_trailing_empties(F.col(line_col), "\t")

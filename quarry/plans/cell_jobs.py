@@ -122,6 +122,13 @@ def cells_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(C.apply_changes(_cells(spark, data_dir), mutations, families), "cells-applied")
 
 
+def cells_change_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cells the change log adds, changes or removes, with their old and new values."""
+    cells = _cells(spark, data_dir)
+    after = C.apply_changes(cells, _mutations(spark, data_dir), _families(spark, data_dir))
+    return C.change_report(C.current_cells(cells), after)
+
+
 # 2026-03-05 00:00 UTC in epoch milliseconds.
 SNAPSHOT_VERSION = 1772668800000
 
@@ -394,6 +401,14 @@ SELECT table_name, rowkey, family, qualifier, value, version FROM (
 CELLS_APPLY_CHANGES_SQL = _applied_sql(9223372036854775807)
 CELLS_SNAPSHOT_AS_OF_SQL = _applied_sql(SNAPSHOT_VERSION)
 
+CELLS_CHANGE_REPORT_SQL = f"""
+SELECT table_name, rowkey, family, qualifier,
+       CASE WHEN b.version IS NULL THEN 'added' WHEN a.version IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS old_value, a.value AS new_value
+FROM ({_current_sql()}) b FULL JOIN ({CELLS_APPLY_CHANGES_SQL}) a USING (table_name, rowkey, family, qualifier)
+WHERE b.value IS DISTINCT FROM a.value
+"""
+
 CELLS_PUT_SQL = f"""
 SELECT table_name, rowkey, family, qualifier, value, version FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name, rowkey, family, qualifier

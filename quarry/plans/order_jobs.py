@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import orders as O
 from quarry.operators.ranking import top_n_per_group
 from quarry.plans.common import materialize, output_dir, write_rejects
+from quarry.sources.files import text_tree_in_order
 from quarry.sources.tables import read_table
 
 LOG = "order_log"
@@ -36,14 +37,22 @@ def order_top3_job(spark: SparkSession, data_dir: str, output: str | None = None
     """The three highest-priced raw lines of each order with their hash bucket;
     each bucket is written as its own output of raw lines, grouped by order with
     price descending."""
-    log = _log(spark, data_dir)
-    write_rejects(O.order_rejects(log), "order-rejects")
-    top = O.top_lines_per_order(O.load_order_lines(log))
-    result = materialize(
-        O.with_order_bucket(top).select("order_id", "position", "price", "line", "bucket", "log_file", "line_no"),
-        "order-top3",
-    )
-    path = output_dir(spark, "order-top3-text", output)
+    return _write_top3(_log(spark, data_dir), O.INPUT_ORDER, output)
+
+
+def order_top3_folder(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """``order_top3_job`` over every order file of a folder tree, hidden and nested ones included.
+
+    Lines of equal price rank by the file's relative path and their place in it. Large files are read in splits.
+    """
+    return _write_top3(text_tree_in_order(spark, root), ("rel_path", "block", "place"), output)
+
+
+def _write_top3(log: DataFrame, input_order: tuple[str, ...], output: str | None) -> DataFrame:
+    write_rejects(O.order_rejects(log, input_order), "order-rejects")
+    top = O.top_lines_per_order(O.load_order_lines(log, input_order), tiebreak=input_order)
+    result = materialize(O.with_order_bucket(top).select("order_id", "position", "price", "line", "bucket"), "order-top3")
+    path = output_dir(log.sparkSession, "order-top3-text", output)
     (
         result.orderBy("bucket", "order_id", "position")
         .select(F.col("line").alias("value"), "bucket")
@@ -51,7 +60,7 @@ def order_top3_job(spark: SparkSession, data_dir: str, output: str | None = None
         .partitionBy("bucket")
         .text(path)
     )
-    return result.select("order_id", "position", "price", "line", "bucket")
+    return result
 
 
 def lineitem_top3_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +88,21 @@ def pair_sort_job(spark: SparkSession, data_dir: str, output: str | None = None)
     """Distinct valid (word, num) pairs numbered by word then num; invalid lines
     are written aside and the pairs are written one ``word num`` line each in
     position order."""
-    parsed = O.parse_pairs(read_table(spark, data_dir, "pair_lines"))
+    return _sort_pairs(read_table(spark, data_dir, "pair_lines"), output)
+
+
+def pair_sort_folder(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """``pair_sort_job`` over every file of a folder tree, hidden and nested ones included."""
+    return _sort_pairs(text_tree_in_order(spark, root).withColumnRenamed("rel_path", "log_file"), output)
+
+
+def _sort_pairs(lines: DataFrame, output: str | None) -> DataFrame:
+    parsed = O.parse_pairs(lines)
     write_rejects(parsed.where(F.col("reason").isNotNull()).select("log_file", "line", "reason"), "pair-rejects")
     # The numbered pairs are range-partitioned and sorted, so the part files are
     # written in position order without another sort.
     ranked = O.sort_distinct_pairs(parsed.where(F.col("reason").isNull()))
-    ranked.select(O.pair_line()).write.mode("errorifexists").text(output_dir(spark, "pairs-text", output))
+    ranked.select(O.pair_line()).write.mode("errorifexists").text(output_dir(lines.sparkSession, "pairs-text", output))
     return ranked.select("word", "num", "position")
 
 

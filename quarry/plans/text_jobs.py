@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import text as T
 from quarry.operators.ranking import top_n_per_group
 from quarry.plans.common import materialize, output_dir, write_routed_text, write_sorted_text
+from quarry.sources.files import text_tree
 from quarry.sources.tables import read_table
 
 CORPUS = "corpus_lines"
@@ -31,8 +32,12 @@ def _count_line():
 def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count single-space tokens over all lines and write ``word<TAB>count``
     lines sorted by word into a new folder (which must not exist)."""
-    counts = materialize(T.word_count(_corpus(spark, data_dir)), "word-counts")
-    write_sorted_text(counts, _count_line(), ["word"], output_dir(spark, "word-count-text", output))
+    return _count_words(_corpus(spark, data_dir), output)
+
+
+def _count_words(lines: DataFrame, output: str | None) -> DataFrame:
+    counts = materialize(T.word_count(lines), "word-counts")
+    write_sorted_text(counts, _count_line(), ["word"], output_dir(lines.sparkSession, "word-count-text", output))
     return counts
 
 
@@ -100,11 +105,21 @@ def inverted_index_job(spark: SparkSession, data_dir: str, output: str | None =
 def index_folder(spark: SparkSession, root: str) -> DataFrame:
     """Inverted index of every text file under ``root`` (hidden files included),
     files identified by base name."""
-    from quarry.sources.files import text_tree
-
     return T.inverted_index(T.term_frequency(T.lines_by_base_name(text_tree(spark, root))))
 
 
+def index_word_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every file with its count there, the number of files that have it, and how telling it is."""
+    lines = _corpus_files(spark, data_dir)
+    tf = materialize(T.term_frequency(lines), "term-frequencies")
+    return T.word_weights(tf, lines.select("file").distinct().count())
+
+
+def word_count_folder(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """``word_count_job`` over every file of a folder tree, hidden and nested ones included."""
+    return _count_words(text_tree(spark, root), output)
+
+
 def inverted_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word, the sorted base names of the files holding it."""
     return T.inverted_index_files(T.term_frequency(_corpus_files(spark, data_dir)))
@@ -176,6 +191,11 @@ FROM (SELECT regexp_replace(path, '^.*/', '') AS file,
 GROUP BY file, word
 """
 
+WORD_WEIGHTS_SQL = f"""
+SELECT file, word, tf, df, tf * ln((SELECT count(DISTINCT regexp_replace(path, '^.*/', '')) FROM corpus_lines) / df) AS weight
+FROM (SELECT *, count(*) OVER (PARTITION BY word) AS df FROM ({TERM_FREQUENCY_SQL}))
+"""
+
 INVERTED_INDEX_SQL = f"""
 SELECT word, list({{'file': file, 'tf': tf}} ORDER BY file) AS postings
 FROM ({TERM_FREQUENCY_SQL}) GROUP BY word

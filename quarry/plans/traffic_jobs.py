@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import traffic as TR
 from quarry.operators.ranking import first_per_key
 from quarry.plans.common import materialize, output_dir, write_rejects, write_routed_text
+from quarry.sources.files import text_tree_in_order
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_lines
 
@@ -36,8 +37,8 @@ def traffic_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.flow_rejects(_log(spark, data_dir))
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.flow_totals(TR.phone_counters(_log(spark, data_dir)))
+def _totals(log: DataFrame) -> DataFrame:
+    return TR.flow_totals(TR.phone_counters(log))
 
 
 def _write_summary(totals: DataFrame, path: str) -> str:
@@ -45,18 +46,18 @@ def _write_summary(totals: DataFrame, path: str) -> str:
     return path
 
 
-def _run_totals(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> tuple[DataFrame, str]:
+def _run_totals(log: DataFrame, keep: tuple[str, ...] = ("log_file", "line_no")) -> tuple[DataFrame, str]:
     """Totals per phone, with rejects and the text summary written; returns
     (totals, summary folder)."""
-    write_rejects(TR.flow_rejects(_log(spark, data_dir)), "traffic-rejects")
-    totals = materialize(_totals(spark, data_dir), "traffic-totals")
-    path = _write_summary(totals, output_dir(spark, "traffic-summary", summary_path))
+    write_rejects(TR.flow_rejects(log, keep=keep), "traffic-rejects")
+    totals = materialize(_totals(log), "traffic-totals")
+    path = _write_summary(totals, output_dir(log.sparkSession, "traffic-summary", None))
     return totals, path
 
 
 def traffic_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-phone sums of packets and volume, up and down, over valid lines."""
-    totals, _ = _run_totals(spark, data_dir)
+    totals, _ = _run_totals(_log(spark, data_dir))
     return totals
 
 
@@ -76,7 +77,7 @@ def _write_ranking(ranked: DataFrame, spark: SparkSession, label: str) -> str:
 def traffic_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone numbered by upstream packets descending (ties by phone),
     computed from the written summary and written in rank order."""
-    _, summary = _run_totals(spark, data_dir)
+    _, summary = _run_totals(_log(spark, data_dir))
     ranked = TR.flow_ranking(_summary(spark, summary))
     _write_ranking(ranked, spark, "traffic-ranking-text")
     return ranked
@@ -84,7 +85,7 @@ def traffic_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_ranking_drop_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One phone (the smallest) per distinct upstream packet total, in rank order."""
-    _, summary = _run_totals(spark, data_dir)
+    _, summary = _run_totals(_log(spark, data_dir))
     ranked = TR.flow_ranking_drop_ties(_summary(spark, summary))
     _write_ranking(ranked, spark, "traffic-ranking-ties-text")
     return ranked
@@ -96,7 +97,7 @@ def _write_routed(routed: DataFrame, spark: SparkSession) -> str:
 
 def traffic_prefix_routed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary split into four outputs by phone prefix (135, 136, 137, other)."""
-    _, summary = _run_totals(spark, data_dir)
+    _, summary = _run_totals(_log(spark, data_dir))
     routed = materialize(TR.with_prefix_bucket(_summary(spark, summary)), "traffic-routed-rows")
     _write_routed(routed, spark)
     return routed
@@ -104,7 +105,17 @@ def traffic_prefix_routed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_report_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, full ranking and prefix routing, each written as its own output."""
-    _, summary = _run_totals(spark, data_dir)
+    return _report(_log(spark, data_dir))
+
+
+def traffic_report_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The same report from a folder tree of raw log files, hidden and nested ones included."""
+    return _report(text_tree_in_order(spark, root).withColumnRenamed("rel_path", "log_file"), ("log_file", "line"))
+
+
+def _report(log: DataFrame, keep: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
+    spark = log.sparkSession
+    _, summary = _run_totals(log, keep)
     report = TR.with_prefix_bucket(TR.flow_ranking(_summary(spark, summary)))
     _write_ranking(report, spark, "traffic-report-ranking")
     _write_routed(report, spark)
@@ -113,12 +124,12 @@ def traffic_report_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_bucket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prefix bucket: number of phones and summed totals."""
-    return TR.bucket_summary(TR.with_prefix_bucket(_totals(spark, data_dir)))
+    return TR.bucket_summary(TR.with_prefix_bucket(_totals(_log(spark, data_dir))))
 
 
 def traffic_top_phones(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` phones with the largest up plus down volume."""
-    return TR.top_phones_by_volume(_totals(spark, data_dir), n)
+    return TR.top_phones_by_volume(_totals(_log(spark, data_dir)), n)
 
 
 def traffic_host_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +139,14 @@ def traffic_host_category_totals(spark: SparkSession, data_dir: str) -> DataFram
     return records.groupBy("url_category", "bucket").agg(*sums)
 
 
+def traffic_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's traffic cut into sessions wherever it was idle for more than half an hour, with the totals of each;
+    lines without a usable time are set aside like other invalid ones."""
+    parsed = TR.parse_timed_lines(_log(spark, data_dir))
+    write_rejects(parsed.where("reason is not null").select("log_file", "line_no", "reason"), "session-rejects")
+    return TR.phone_sessions(parsed.where("reason is null"))
+
+
 def traffic_first_record_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid record of every phone in file and line order, unsummed, with its
     prefix bucket; each bucket is also written as an output of its own."""
@@ -156,7 +175,7 @@ def _int32_sql(e: str) -> str:
 
 
 _PARSED_SQL = f"""
-SELECT log_file, line_no, f[2] AS phone, len(f) AS n,
+SELECT log_file, line_no, f[1] AS ts, f[2] AS phone, len(f) AS n,
        {_int32_sql('f[7]')} AS up_packets, {_int32_sql('f[8]')} AS down_packets,
        {_int32_sql('f[9]')} AS up_bytes, {_int32_sql('f[10]')} AS down_bytes
 FROM ({_FIELDS_SQL})
@@ -237,3 +256,13 @@ SELECT phone, log_file, line_no, up_packets, down_packets, up_bytes, down_bytes,
 FROM ({LOAD_FLOW_LOG_SQL})
 QUALIFY row_number() OVER (PARTITION BY phone ORDER BY log_file, line_no) = 1
 """
+
+TRAFFIC_SESSIONS_SQL = f"""
+SELECT phone, min(t)::BIGINT AS start_ms, max(t)::BIGINT AS end_ms, count(*)::BIGINT AS records,
+       sum(up_packets)::BIGINT AS up_packets, sum(down_packets)::BIGINT AS down_packets,
+       sum(up_bytes)::BIGINT AS up_bytes, sum(down_bytes)::BIGINT AS down_bytes
+FROM (SELECT *, sum(CASE WHEN t - before > {TR.IDLE_MS} THEN 1 ELSE 0 END) OVER (PARTITION BY phone ORDER BY t) AS session
+      FROM (SELECT *, lag(t) OVER (PARTITION BY phone ORDER BY t) AS before
+            FROM (SELECT *, ts::BIGINT AS t FROM ({_VALID_SQL}) WHERE regexp_full_match(ts, '[0-9]{{1,18}}'))))
+GROUP BY phone, session
+"""

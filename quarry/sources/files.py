@@ -380,12 +380,30 @@ def split_lines(chunks: Iterator[bytes]) -> Iterator[list[str]]:
 def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path in batch["path"]:
+            place = 0
             for lines in split_lines(_chunks(*filesystem(path))):
-                yield pd.DataFrame({"path": [path] * len(lines), "line": lines}, dtype=object)
+                yield pd.DataFrame({"path": [path] * len(lines), "place": range(place, place + len(lines)), "line": lines}, dtype=object)
+                place += len(lines)
 
 
 def text_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``line`` for every line of every file under ``root``.
+    """``path``, ``line`` for every line of every file under ``root``."""
+    return _tree_lines(spark, root).select("path", "line")
+
+
+def text_tree_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """``rel_path``, ``block``, ``place``, ``line`` for every line of every file under ``root``.
+
+    Sorted by the first three columns the lines are in input order, also those of a large file that several tasks read in
+    splits: ``block`` is where a split starts, and ``place`` grows within it.
+    """
+    folder = re.sub(r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "", root.rstrip("/")) + "/"
+    rel_path = F.substr("path", F.locate(folder, F.col("path")) + len(folder))
+    return _tree_lines(spark, root).select(rel_path.alias("rel_path"), "block", "place", "line")
+
+
+def _tree_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with their path and order in the file.
 
     Visible files are read by Spark's splittable text reader; files that it
     skips are found by the full
@@ -394,8 +412,9 @@ def text_tree(spark: SparkSession, root: str) -> DataFrame:
     from quarry.sources.text import text_scan
 
     root = root.rstrip("/")
-    visible = text_scan(spark, root, recursive=True)
+    visible = text_scan(spark, root, recursive=True, order=True)
     hidden = file_manifest(spark, root).where(_is_hidden_rel(F.col("rel_path")))
     ship_package(spark)
-    hidden_lines = spread_files(hidden, "path", length="length").select("path").mapInPandas(_read_lines, "path string, line string")
-    return visible.unionByName(hidden_lines)
+    files = spread_files(hidden, "path", length="length").select("path")
+    hidden_lines = files.mapInPandas(_read_lines, "path string, place long, line string")
+    return visible.unionByName(hidden_lines.withColumn("block", F.lit(0).cast("long")))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from quarry.functions.text import base_name
 
 
-def text_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def text_scan(spark: SparkSession, path: str, recursive: bool = False, order: bool = False) -> DataFrame:
     """Lines of a file or of every file in a folder: ``path``, ``line``.
 
+    With ``order``, ``block`` (first byte of the split that has the line) and ``place`` (growing within the split) are added.
+
     Spark's text reader handles LF, CRLF and a missing final newline. With
     ``recursive`` nested folders are read too. ``path`` is the decoded file path.
     """
@@ -22,9 +24,10 @@ def text_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFr
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(path)
+    extra = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")] if order else []
     # _metadata.file_path is a URI with percent-encoded characters.
     return df.select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-                     F.col("value").alias("line"))
+                     *extra, F.col("value").alias("line"))
 
 
 def text_scan_by_file(spark: SparkSession, path: str) -> DataFrame:

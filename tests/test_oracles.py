@@ -25,6 +25,7 @@ CASES = [
     (t.term_frequency, t.TERM_FREQUENCY_SQL),
     (t.inverted_index_job, t.INVERTED_INDEX_SQL),
     (t.inverted_index_files, t.INVERTED_INDEX_FILES_SQL),
+    (t.index_word_weights_job, t.WORD_WEIGHTS_SQL),
     (t.top_terms_per_file, t.TOP_TERMS_PER_FILE_SQL),
     (t.index_term_lookup, t.INDEX_TERM_LOOKUP_SQL),
     (t.documents_word_count, t.DOCUMENTS_WORD_COUNT_SQL),
@@ -37,6 +38,7 @@ CASES = [
     (tr.traffic_prefix_routed_job, tr.TRAFFIC_PREFIX_ROUTED_SQL),
     (tr.traffic_report_chain, tr.TRAFFIC_REPORT_CHAIN_SQL),
     (tr.traffic_bucket_summary, tr.TRAFFIC_BUCKET_SUMMARY_SQL),
+    (tr.traffic_sessions_job, tr.TRAFFIC_SESSIONS_SQL),
     (tr.traffic_top_phones, tr.TRAFFIC_TOP_PHONES_SQL),
     (tr.traffic_host_category_totals, tr.TRAFFIC_HOST_CATEGORY_SQL),
     (tr.traffic_first_record_per_phone, tr.TRAFFIC_FIRST_RECORD_SQL),
@@ -58,6 +60,7 @@ CASES = [
     (c.cells_put, c.CELLS_PUT_SQL),
     (c.cell_mutation_validation, c.CELL_MUTATION_VALIDATION_SQL),
     (c.cells_apply_changes, c.CELLS_APPLY_CHANGES_SQL),
+    (c.cells_change_report_job, c.CELLS_CHANGE_REPORT_SQL),
     (c.cells_snapshot_as_of, c.CELLS_SNAPSHOT_AS_OF_SQL),
     (c.cells_wide_rows, c.CELLS_WIDE_ROWS_SQL),
     (c.customer_to_cells, c.CUSTOMER_TO_CELLS_SQL),
