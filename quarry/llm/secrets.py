@@ -30,26 +30,35 @@ LENGTH_CLASSES = (32, 48, 96)
 _BINS = 400
 
 _SPANS = "array<struct<start: int, end: int, value: string>>"
+# Matches with the text between them, added up to places. An appended array is copied, so hits are collected in
+# blocks, which keeps the time in proportion to the text.
 _HITS = """
 if({text} rlike {pattern},
-  aggregate(
-    arrays_zip(regexp_extract_all({text}, {pattern}, 0), regexp_extract_all({text}, {pattern}, {group}),
-               transform(split({text}, {pattern}, -1), g -> length(g))),
-    named_struct('at', 0, 'hits', cast(array() as {spans})),
-    (s, h) -> if(h.`0` is null, s, named_struct(
-      'at', s.at + h.`2` + length(h.`0`),
-      'hits', array_append(s.hits, named_struct(
-        'start', s.at + h.`2`, 'end', s.at + h.`2` + length(h.`0`), 'value', h.`1`)))),
-    s -> s.hits),
+  element_at(transform(
+    array(arrays_zip(regexp_extract_all({text}, {pattern}, 0), regexp_extract_all({text}, {pattern}, {group}),
+                     transform(split({text}, {pattern}, -1), g -> length(g)))),
+    found -> aggregate(
+      sequence(1, size(found), 128),
+      named_struct('at', 0, 'blocks', cast(array() as array<{spans}>)),
+      (b, first) -> element_at(transform(
+        array(aggregate(
+          slice(found, first, 128),
+          named_struct('at', b.at, 'hits', cast(array() as {spans})),
+          (s, h) -> if(h.`0` is null, s, named_struct(
+            'at', s.at + h.`2` + length(h.`0`),
+            'hits', array_append(s.hits, named_struct(
+              'start', s.at + h.`2`, 'end', s.at + h.`2` + length(h.`0`), 'value', h.`1`)))))),
+        s -> named_struct('at', s.at, 'blocks', array_append(b.blocks, s.hits))), 1),
+      b -> flatten(b.blocks))), 1),
   cast(array() as {spans}))
 """
 
 _RANKED = "array<struct<start: int, rank: int, end: int>>"
 
-# Each step turns the array ``hits`` of the step before into the next one.
+# Each step turns the array ``hits`` of the step before into the next one. ``known`` tokens hold a key id or a long hexadecimal string.
 _ENCODED = """
 transform(filter(hits, h -> h.value rlike '[0-9]' and h.value rlike '[A-Za-z]'), h -> named_struct(
-  'start', h.start, 'end', h.end, 'value', translate(h.value, '-_', '+/'), 'alphabet',
+  'start', h.start, 'end', h.end, 'known', h.value rlike 'AKIA[A-Z0-9]{16}|[0-9a-f]{24}', 'value', translate(h.value, '-_', '+/'), 'alphabet',
   case when h.value rlike '^[0-9a-f]+$' then '0123456789abcdef'
        when h.value rlike '^[0-9A-F]+$' then '0123456789ABCDEF'
        when h.value rlike '^[A-Z2-7]+$' then 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'
@@ -57,12 +66,12 @@ transform(filter(hits, h -> h.value rlike '[0-9]' and h.value rlike '[A-Za-z]'),
 """
 _SYMBOLS = """
 transform(hits, h -> named_struct(
-  'start', h.start, 'end', h.end, 'n', length(h.value), 'k', length(h.alphabet),
-  'x', transform(sequence(1, length(h.value)), i -> locate(substr(h.value, i, 1), h.alphabet))))
+  'start', h.start, 'end', h.end, 'known', h.known, 'n', length(h.value), 'k', length(h.alphabet),
+  'x', transform(split(h.value, ''), c -> locate(c, h.alphabet))))
 """
 _STATISTICS = """
 transform(hits, h -> named_struct(
-  'start', h.start, 'end', h.end, 'n', h.n,
+  'start', h.start, 'end', h.end, 'known', h.known, 'n', h.n,
   'uniform', (h.k / h.n * aggregate(array_distinct(h.x), 0D,
         (s, c) -> s + power(size(filter(h.x, y -> y = c)), 2)) - h.n - (h.k - 1))
       / sqrt(2D * (h.k - 1) * (h.n - 1) / h.n),
@@ -75,11 +84,11 @@ transform(hits, h -> named_struct(
 # Fisher's method: the sum of three -ln(p) of true hypotheses has a gamma distribution.
 _EVIDENCE = """
 transform(hits, h -> named_struct(
-  'start', h.start, 'end', h.end, 'n', h.n, 'x', -ln({uniform}) - ln(2 * {runs}) - ln(2 * {serial})))
+  'start', h.start, 'end', h.end, 'known', h.known, 'n', h.n, 'x', -ln({uniform}) - ln(2 * {runs}) - ln(2 * {serial})))
 """
 _COMBINED = """
 transform(hits, h -> named_struct(
-  'start', h.start, 'end', h.end, 'n', h.n, 'p', exp(-h.x) * (1 + h.x + h.x * h.x / 2)))
+  'start', h.start, 'end', h.end, 'known', h.known, 'n', h.n, 'p', exp(-h.x) * (1 + h.x + h.x * h.x / 2)))
 """
 
 
@@ -103,7 +112,7 @@ def _tail(z: str) -> str:
 def token_tests(text: str) -> Column:
     """Tokens of 20 or more characters with letters and digits in column ``text``.
 
-    An array of start, end, length ``n`` and ``p``: how likely a random string of the
+    An array of start, end, ``known`` (whether it holds a key id or a long hexadecimal string), length ``n`` and ``p``: how likely a random string of the
     token's encoding looks at least as irregular.
     """
     column = _hits(text, TOKEN)
@@ -160,12 +169,16 @@ def find_secrets(documents: DataFrame, text: str = "text", into: str = "secrets"
         known.append(_ranked(hits, rank))
     found = documents.withColumn(into, F.coalesce(F.concat(*known), F.array().cast(_RANKED)))
     limit = F.array(*map(F.lit, limits))
-    tested = _ranked(F.filter(token_tests(text), lambda t: t["p"] > F.get(limit, _length_class(t["n"]))), len(PATTERNS))
-    apart = F.filter(
-        F.coalesce(tested, F.array().cast(_RANKED)),
-        lambda t: ~F.exists(F.col(into), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
+    tested = _ranked(F.filter(token_tests(text), lambda t: ~t["known"] & (t["p"] > F.get(limit, _length_class(t["n"])))), len(PATTERNS))
+    # Of known spans only assignments can touch a token that isn't known itself.
+    apart = F.transform(
+        F.array(F.filter(into, lambda s: s["rank"] == 0)),
+        lambda assigned: F.filter(
+            F.coalesce(tested, F.array().cast(_RANKED)),
+            lambda t: ~F.exists(assigned, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
+        ),
     )
-    spans = F.array_sort(F.concat(F.col(into), apart))
+    spans = F.array_sort(F.concat(F.col(into), F.element_at(apart, 1)))
     names = F.array(*map(F.lit, KINDS))
     return found.withColumn(
         into,
