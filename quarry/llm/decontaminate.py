@@ -24,8 +24,8 @@ SKETCH = 8
 PARTITIONS = (1, 16, 64, 256, 1024)
 # ASCII characters other than letters and digits, after lower-casing, part words.
 _PARTING = r"[\x00-/:-`{-\x7F]+"
-# In scripts written without spaces every character is a word.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# In scripts written without spaces every character is a word: Thai and Lao, Burmese, Khmer, kana, and Han.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def split_words(text: Column) -> Column:
