@@ -68,6 +68,17 @@ def deal(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.R
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
 
+def by_home(homes: np.ndarray, keys: np.ndarray, name: str) -> pa.Table:
+    """A row for each ``home``, with its 64-bit ``keys`` packed in the column ``name``."""
+    order = np.argsort(homes, kind="stable")
+    first = starts_of(homes[order])
+    ends = np.append(first, len(homes))
+    packed = pa.BinaryArray.from_buffers(
+        pa.binary(), len(first), [None, pa.py_buffer((ends * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(keys[order]))]
+    )
+    return pa.table({"home": pa.array(homes[order][first].astype(np.int32)), name: packed})
+
+
 def collected(group: pa.Table, column: str, kind: str) -> np.ndarray:
     """All values of a packed column of a group of rows."""
     parts = [np.frombuffer(x.as_buffer(), dtype=kind) for chunk in group[column].chunks for x in chunk if x.is_valid]

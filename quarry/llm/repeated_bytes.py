@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.dealing import deal, in_homes, member, repeats, sliding, starts_of
+from quarry.llm.dealing import by_home, collected, deal, in_homes, member, repeats, sliding, starts_of
 from quarry.llm.hashing import Roller, mix, slices, text_buffer
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -116,11 +116,6 @@ def _dealt(keys: np.ndarray, buckets: int, home: int, marks: np.ndarray | None =
     return table.append_column("home", pa.array(np.full(len(table), home, dtype=np.int32)))
 
 
-def _known(answers: pa.Table) -> np.ndarray:
-    parts = [np.frombuffer(x.as_buffer(), dtype="<u8") for chunk in answers["keys"].chunks for x in chunk]
-    return np.concatenate([np.zeros(0, np.uint64), *parts])
-
-
 def _phrases(length: int, buckets: int):
     def run(texts: pa.Table) -> pa.Table:
         parse, home = _Parse(texts, length), texts["home"][0].as_py()
@@ -138,32 +133,27 @@ def _shared(group: pa.Table) -> pa.Table:
     """
     if group["bucket"][0].as_py() < 0:
         return group.select(["home", "keys"])
-    found = []
+    homes, found = [], []
     for marked in (False, True):
         rows = group.filter(pc.is_valid(group["marks"]) if marked else pc.is_null(group["marks"]))
-        parts = [np.frombuffer(x.as_buffer(), dtype="<u8") for chunk in rows["keys"].chunks for x in chunk]
-        if not parts:
-            continue
-        keys, second = np.concatenate(parts), np.zeros(0, np.uint64)
+        keys = collected(rows, "keys", "<u8")
+        home = np.repeat(rows["home"].to_numpy(), pc.binary_length(rows["keys"]).to_numpy() // 8)
+        marks = collected(rows, "marks", "<u8")
+        order = np.lexsort((marks, keys)) if marked else np.argsort(keys, kind="stable")
+        first = starts_of(keys[order])
+        size = np.diff(np.append(first, len(keys)))
         if marked:
-            marks = np.concatenate([np.frombuffer(x.as_buffer(), dtype="<u8") for chunk in rows["marks"].chunks for x in chunk])
-            order = np.lexsort((marks, keys))
-            first = starts_of(keys[order])
-            low, high = marks[order[first]], marks[order[np.append(first[1:], len(order)) - 1]]
-            again = keys[order[first]][(low != high) | (low == 0)]
+            low, high = marks[order[first]], marks[order[first + size - 1]]
+            again = (low != high) | (low == 0)
         else:
-            again = repeats(keys)
-            order = np.argsort(keys, kind="stable")
-            second = np.sort(order[starts_of(keys[order])])
-        base = 0
-        for home, part in zip(rows["home"].to_pylist(), parts, strict=True):
-            mine = [part[member(part, again)]]
-            if not marked:
-                led = keys[second[slice(*np.searchsorted(second, (base, base + len(part))))]]
-                mine.append(mix(led[member(led, again)] ^ _LEAD))
-            base += len(part)
-            found.append((home, np.concatenate(mine).tobytes()))
-    return pa.table({"home": pa.array([f[0] for f in found], pa.int32()), "keys": pa.array([f[1] for f in found], pa.binary())})
+            again = size > 1
+            lead = order[first[again]]
+            homes.append(home[lead])
+            found.append(mix(keys[lead] ^ _LEAD))
+        some = order[np.repeat(again, size)]
+        homes.append(home[some])
+        found.append(keys[some])
+    return by_home(np.concatenate(homes), np.concatenate(found), "keys")
 
 
 def _edges(length: int, buckets: int):
@@ -172,7 +162,7 @@ def _edges(length: int, buckets: int):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return _dealt(np.zeros(0, np.uint64), 1, 0)
-        home, known = texts["home"][0].as_py(), _known(answers)
+        home, known = texts["home"][0].as_py(), collected(answers, "keys", "<u8")
         parse = _Parse(texts, length)
         _, keys = parse.strings(np.flatnonzero(parse.settle(known)[1]))
         carried = pa.table(
@@ -190,7 +180,7 @@ def _edges(length: int, buckets: int):
 
 def _cut(length: int):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known = _known(answers)
+        known = collected(answers, "keys", "<u8")
         parse = _Parse(texts, length)
         whole, edge = parse.settle(known)
         start, keys = parse.strings(np.flatnonzero(edge))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.dealing import bucket_of, collected, deal, in_homes, member, sliding, starts_of
+from quarry.llm.dealing import bucket_of, by_home, collected, deal, in_homes, member, sliding, starts_of
 from quarry.llm.hashing import Roller, mix, slices, text_buffer, words
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -80,16 +80,6 @@ def _owned(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return mix(keys ^ mix(docs.astype(np.uint64)))
 
 
-def _by_home(homes: np.ndarray, codes: np.ndarray) -> pa.Table:
-    order = np.argsort(homes, kind="stable")
-    first = starts_of(homes[order])
-    ends = np.append(first, len(homes))
-    packed = pa.BinaryArray.from_buffers(
-        pa.binary(), len(first), [None, pa.py_buffer((ends * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(codes[order]))]
-    )
-    return pa.table({"home": pa.array(homes[order][first].astype(np.int32)), "codes": packed})
-
-
 _ANSWER = "home int, codes binary"
 
 
@@ -110,7 +100,7 @@ def _repeated(group: pa.Table) -> pa.Table:
     _, back, count = np.unique(keys, return_inverse=True, return_counts=True)
     again = count[back] > 1
     bucket = np.uint64(group["bucket"][0].as_py()) << np.uint64(32)
-    return _by_home(homes[again], keys[again].astype(np.uint64) | bucket)
+    return by_home(homes[again], keys[again].astype(np.uint64) | bucket, "codes")
 
 
 def _extend(length: int, buckets: int):
@@ -148,7 +138,7 @@ def _later(group: pa.Table) -> pa.Table:
     run = starts_of(keys[order])
     lowest = np.repeat(docs[order[run]], np.diff(np.append(run, len(keys))))
     late = order[docs[order] > lowest]
-    return _by_home(homes[late], _owned(keys[late], docs[late]))
+    return by_home(homes[late], _owned(keys[late], docs[late]), "codes")
 
 
 def _remove(length: int):

@@ -1,9 +1,11 @@
 """Near copies, repeated passages, repeated strings and near vectors against brute force."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import dealing, near_vectors, repeated_bytes, repeated_words, shingle_join
@@ -89,6 +91,28 @@ def test_removed_strings(spark, monkeypatch):
         assert got == brute.without_strings(rows, 200)
 
 
+def test_time_to_find_shared_strings_is_in_proportion_to_the_groups_of_texts():
+    def group(homes):
+        # Every key is in two groups of texts.
+        keys = np.arange(homes * 50, dtype=np.uint64).reshape(-1, 100).repeat(2, axis=0)
+        columns = {"bucket": [0] * homes, "keys": [k.tobytes() for k in keys], "marks": pa.nulls(homes, pa.binary()), "home": pa.array(range(homes), pa.int32())}
+        return pa.table(columns)
+
+    def seconds(table):
+        start = time.perf_counter()
+        repeated_bytes._shared(table)
+        return time.perf_counter() - start
+
+    found = repeated_bytes._shared(group(4))
+    sizes = Counter()
+    for home, keys in zip(found["home"].to_pylist(), found["keys"].to_pylist(), strict=True):
+        sizes[home] += len(keys) // 8
+    # The first of two groups gets a second key for each.
+    assert sizes == {0: 200, 1: 100, 2: 200, 3: 100}
+    few, many = group(500), group(8000)
+    assert min(seconds(many) for _ in range(3)) < 60 * min(seconds(few) for _ in range(5))
+
+
 def test_null_and_repeated_keys_are_spread_and_settled(spark, monkeypatch):
     one, two = (" ".join(f"{c}{i:03}" for i in range(60)) for c in "ab")
     rows = [(None, one)] * 40 + [(3, one)] + [(5, two)] * 40 + [(6, two)] + [(None, f"{i} alone") for i in range(40)]
