@@ -29,7 +29,7 @@ TRAINING_DOCUMENTS = 20_000
 LEAST_PER_LANGUAGE = 100
 SWITCH_PENALTY = 12.0
 _BUCKETS = 1 << 17
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 # First code points of blocks of letters and the script that each block belongs to.
 SCRIPTS = [

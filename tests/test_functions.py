@@ -105,3 +105,24 @@ def test_numbers_before_a_line_break_are_rejected(spark):
     df = spark.createDataFrame([("20\r",), ("87.5\r",), ("5\n",), ("20",)], "f string")
     got = df.select(parse.parse_int32(F.col("f")), parse.parse_int64(F.col("f")), parse.parse_decimal(F.col("f"))).collect()
     assert [tuple(r) for r in got] == [(None, None, None)] * 3 + [(20, 20, 20.0)]
+
+
+def test_batches_of_long_texts_stay_small(spark):
+    import pyarrow as pa
+
+    from quarry.session import BATCH_CONF, ship_package
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    session = spark.newSession()
+    session.conf.unset(BATCH_CONF)
+    ship_package(session)
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 10000) as text")
+    found = [r[0] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+    # A size that the session has set stays.
+    session.conf.set(BATCH_CONF, "1m")
+    ship_package(session)
+    assert session.conf.get(BATCH_CONF) == "1m"
